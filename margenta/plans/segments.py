@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from margenta.functions import sql_text as sql
 from margenta.functions.measures import equals_ignore_case, pct, round_money, round_ratio
 from margenta.operators.segments import channel_margin, regional_margin
 from margenta.plans.common import lines_and_periods, write_table
-from margenta.sources.periods import Periods
 
 
 def channel_margin_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,5 +113,75 @@ def regional_performance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return regional_performance(regional_margin(lines, periods))
 
 
-def periods_for(spark: SparkSession, tables_dir: str) -> Periods:
-    return lines_and_periods(spark, tables_dir)[1]
+# DuckDB statements restating the reports above; $-placeholders take the report's arguments.
+_PERIODS = (
+    "SELECT 'Comparison' AS period_label, comparison_period AS period_month FROM report_control "
+    "UNION ALL SELECT 'Current', current_period FROM report_control"
+)
+
+
+def _segment_sql(keys: str) -> str:
+    return f"""
+WITH p AS ({_PERIODS}),
+base AS (SELECT * FROM margin_lines WHERE period_month IN (SELECT period_month FROM p)),
+g AS (SELECT period_month, {keys}, sum(sales_amt) AS rev, sum({sql.GP}) AS gp
+      FROM base WHERE {sql.CORE} GROUP BY period_month, {keys}),
+t AS (SELECT period_month, sum(CASE WHEN {sql.CORE} THEN sales_amt ELSE 0 END) AS pcr,
+             count(DISTINCT txn_date) AS days FROM base GROUP BY period_month)
+SELECT p.period_label, g.period_month, {', '.join('g.' + k.strip() for k in keys.split(','))},
+       {sql.money('rev')} AS revenue, {sql.money('gp')} AS gross_profit, {sql.money('pcr')} AS period_core_revenue,
+       days AS period_days,
+       CASE WHEN pcr = 0 THEN NULL ELSE 100 * CAST(rev AS DOUBLE) / CAST(pcr AS DOUBLE) END AS revenue_share_pct,
+       CASE WHEN days = 0 THEN NULL ELSE CAST(rev AS DOUBLE) / days END AS revenue_per_day,
+       CASE WHEN days = 0 THEN NULL ELSE CAST(gp AS DOUBLE) / days END AS gp_per_day
+FROM p JOIN g ON p.period_month = g.period_month JOIN t ON t.period_month = g.period_month
+"""
+
+
+CHANNEL_MARGIN_SQL = _segment_sql("customer_type, customer_subtype")
+REGIONAL_MARGIN_SQL = _segment_sql("price_branch_region")
+
+
+def _whole(c: str) -> str:
+    return sql.ratio(c, "1", 0, 2, 0)
+
+
+def _rollup_sql(keys: str, names: str, where: str, extra: str) -> str:
+    return f"""
+WITH p AS ({_PERIODS}),
+base AS (SELECT * FROM margin_lines WHERE period_month IN (SELECT period_month FROM p)),
+g AS (SELECT period_month, {keys}, sum(sales_amt) AS rev, sum({sql.GP}) AS gp
+      FROM base WHERE {sql.CORE} {where} GROUP BY period_month, {keys}),
+t AS (SELECT period_month, sum(CASE WHEN {sql.CORE} THEN sales_amt ELSE 0 END) AS pcr,
+             count(DISTINCT txn_date) AS days FROM base GROUP BY period_month)
+SELECT p.period_label, {names}, {_whole('rev')} AS revenue, {_whole('gp')} AS gp,
+       {sql.pct('gp', 'rev')} AS margin_pct{extra}
+FROM p JOIN g ON p.period_month = g.period_month JOIN t ON t.period_month = g.period_month
+"""
+
+
+CHANNEL_PERFORMANCE_SQL = _rollup_sql(
+    "customer_type",
+    "customer_type AS channel",
+    "",
+    f""", {sql.pct('rev', 'pcr')} AS revenue_share_pct, {sql.ratio('rev', 'days', 0, 2, 0)} AS revenue_per_day,
+       {sql.ratio('gp', 'days', 0, 2, 0)} AS gp_per_day""",
+)
+SUBGROUP_PERFORMANCE_SQL = _rollup_sql(
+    "customer_type, customer_subtype",
+    "customer_type AS channel, customer_subtype AS subgroup",
+    "",
+    f", {sql.ratio('gp', 'days', 0, 2, 0)} AS gp_per_day",
+)
+SUBGROUP_PERFORMANCE_CHANNEL_SQL = _rollup_sql(
+    "customer_type, customer_subtype",
+    "customer_type AS channel, customer_subtype AS subgroup",
+    "AND upper(customer_type) = upper('$channel')",
+    f", {sql.ratio('gp', 'days', 0, 2, 0)} AS gp_per_day",
+)
+REGIONAL_PERFORMANCE_SQL = _rollup_sql(
+    "price_branch_region",
+    "price_branch_region AS region",
+    "AND price_branch_region <> 'Corporate'",
+    f", {sql.pct('rev', 'pcr')} AS revenue_share_pct, {sql.ratio('rev', 'days', 0, 2, 0)} AS revenue_per_day",
+)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from margenta.functions import sql_text as sql
 from margenta.functions.measures import core_line, line_gp, pct, sum_money, sum_where, tfa_line
 from margenta.functions.months import clamp, month_cutoff
 from margenta.operators.totals import monthly_totals, period_totals
@@ -117,3 +118,53 @@ def resolve_periods_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def periods_of(spark: SparkSession, tables_dir: str) -> Periods:
     return lines_and_periods(spark, tables_dir)[1]
+
+
+# DuckDB statements restating the reports above; $-placeholders take the report's arguments.
+_PERIODS = (
+    "SELECT 'Comparison' AS period_label, comparison_period AS period_month FROM report_control "
+    "UNION ALL SELECT 'Current', current_period FROM report_control"
+)
+_MONTH_SUMS = f"""
+    count(DISTINCT txn_date) AS period_days,
+    sum(sales_amt) AS rev, sum({sql.GP}) AS gp,
+    sum(CASE WHEN {sql.CORE} THEN sales_amt ELSE 0 END) AS core_rev,
+    sum(CASE WHEN {sql.CORE} THEN {sql.GP} ELSE 0 END) AS core_gp,
+    sum(CASE WHEN {sql.TFA} THEN {sql.GP} ELSE 0 END) AS tfa_gp"""
+_MONTH_COLUMNS = f"""
+    {sql.money('rev')} AS blended_revenue, {sql.money('gp')} AS blended_gp, {sql.pct('gp', 'rev')} AS blended_margin_pct,
+    {sql.money('core_rev')} AS core_revenue, {sql.money('core_gp')} AS core_gp, {sql.pct('core_gp', 'core_rev')} AS core_margin_pct,
+    {sql.money('tfa_gp')} AS tfa_gp, {sql.pct('tfa_gp', 'rev')} AS tfa_drag_pp,
+    {sql.per_day('rev', 'period_days')} AS revenue_per_day, {sql.per_day('gp', 'period_days')} AS gp_per_day,
+    {sql.per_day('core_gp', 'period_days')} AS core_gp_per_day"""
+
+MARGIN_SUMMARY_SQL = f"""
+WITH p AS ({_PERIODS}),
+m AS (SELECT period_month, {_MONTH_SUMS} FROM margin_lines
+      WHERE period_month IN (SELECT period_month FROM p) GROUP BY period_month)
+SELECT p.period_label, m.period_month, m.period_days AS period_days_calc, {_MONTH_COLUMNS}
+FROM p JOIN m ON p.period_month = m.period_month
+"""
+
+MONTHLY_SUMMARY_ALL_SQL = f"""
+SELECT period_month, period_days, {_MONTH_COLUMNS}
+FROM (SELECT period_month, {_MONTH_SUMS} FROM margin_lines WHERE period_month IS NOT NULL GROUP BY period_month)
+"""
+
+MARGIN_HISTORY_SQL = f"""
+SELECT period_month, count(*) AS row_count, {sql.money('sum(sales_amt)')} AS revenue,
+       {sql.money('sum(cogs_amt)')} AS cogs, {sql.money(f'sum({sql.GP})')} AS gp,
+       {sql.pct(f'sum({sql.GP})', 'sum(sales_amt)')} AS blended_margin_pct,
+       {sql.pct(f'sum(CASE WHEN {sql.CORE} THEN {sql.GP} ELSE 0 END)', f'sum(CASE WHEN {sql.CORE} THEN sales_amt ELSE 0 END)')} AS core_margin_pct,
+       {sql.pct(f'sum(CASE WHEN {sql.TFA} THEN {sql.GP} ELSE 0 END)', 'sum(sales_amt)')} AS tfa_drag_pp
+FROM margin_lines
+WHERE period_month >= strftime(date_trunc('month', DATE '$as_of') - to_months($months), '%Y-%m')
+GROUP BY period_month
+"""
+
+REPORT_CONFIG_SQL = """
+SELECT current_period, comparison_period, report_recipients, is_active, send_on_weekends, last_updated_at
+FROM report_control
+"""
+
+RESOLVE_PERIODS_SQL = "SELECT current_period, comparison_period FROM report_control"

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from margenta.functions import sql_text as sql
 from margenta.functions.measures import (
     LARGE_PLACEMENT_LOSS,
     MONEY,
@@ -110,3 +111,25 @@ def tfa_conversion_status(
 def tfa_conversion_status_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines, periods = lines_and_periods(spark, tables_dir)
     return tfa_conversion_status(lines, periods)
+
+
+# DuckDB statements restating the reports above.
+TFA_CONVERSION_STATUS_SQL = f"""
+WITH c AS (SELECT current_period AS cur, comparison_period AS cmp FROM report_control),
+placed AS (SELECT parentname, price_branch_region, sum({sql.GP}) AS net_gp FROM margin_lines
+           WHERE {sql.PLACEMENT} AND period_month = (SELECT cur FROM c)
+           GROUP BY ALL HAVING sum({sql.GP}) < -500),
+cur AS (SELECT parentname, sum(sales_amt) AS rev, sum({sql.GP}) AS gp FROM margin_lines
+        WHERE {sql.CORE} AND period_month = (SELECT cur FROM c) GROUP BY ALL),
+prior AS (SELECT parentname, sum(sales_amt) AS rev, count(*) AS n FROM margin_lines
+          WHERE {sql.CORE} AND period_month = (SELECT cmp FROM c) GROUP BY ALL)
+SELECT p.parentname AS customer, p.price_branch_region AS region, {sql.ratio('abs(p.net_gp)', '1', 0, 2, 0)} AS placement_cost,
+       {sql.money('coalesce(cur.rev, 0)')} AS current_revenue,
+       {sql.money(f"coalesce({sql.pct('cur.gp', 'cur.rev')}, 0)")} AS current_margin_pct,
+       {sql.money('coalesce(prior.rev, 0)')} AS prior_revenue,
+       CASE WHEN prior.n IS NULL THEN 'New Account'
+            WHEN cur.rev IS NULL OR cur.rev = 0 THEN 'No Revenue Yet'
+            WHEN cur.rev > coalesce(prior.rev, 0) THEN 'Growing'
+            ELSE 'Flat / Declining' END AS revenue_status
+FROM placed p LEFT JOIN cur ON p.parentname = cur.parentname LEFT JOIN prior ON p.parentname = prior.parentname
+"""
