@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from margenta.functions import sql_text as sql
 from margenta.functions.months import month_index, month_text, well_formed
 from margenta.operators.bridge import bridge_pairs, channel_month_sums, month_sums, step_rows
 from margenta.plans.common import lines_and_periods, write_table
@@ -68,3 +69,74 @@ def margin_bridge_all_months(lines: DataFrame) -> DataFrame:
 
 def margin_bridge_all_months_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return margin_bridge_all_months(read_lines(spark, tables_dir))
+
+
+# DuckDB statements restating the reports above.  $months lists (pair, side, month) rows.
+_IDX = "(CAST(substr(period_month, 1, 4) AS INT) * 12 + CAST(substr(period_month, 6, 2) AS INT) - 1)"
+
+
+def _bridge_sql(sides: str, require_both: bool) -> str:
+    both = "WHERE has0 AND has1" if require_both else ""
+    return f"""
+WITH sides AS ({sides}),
+ch AS (SELECT s.pair, s.side, customer_type, sum(sales_amt) AS r, sum({sql.GP}) AS g
+       FROM margin_lines l JOIN sides s ON l.period_month = s.period_month WHERE {sql.CORE} GROUP BY ALL),
+mo AS (SELECT s.pair, s.side, sum(sales_amt) AS rev, sum({sql.GP}) AS gp,
+              sum(CASE WHEN {sql.TFA} THEN {sql.GP} ELSE 0 END) AS tfa,
+              sum(CASE WHEN {sql.CORE} THEN sales_amt ELSE 0 END) AS t
+       FROM margin_lines l JOIN sides s ON l.period_month = s.period_month GROUP BY ALL),
+pp AS (SELECT pair, max(rev) FILTER (WHERE side = 0) AS rev0, max(rev) FILTER (WHERE side = 1) AS rev1,
+              max(gp) FILTER (WHERE side = 0) AS gp0, max(gp) FILTER (WHERE side = 1) AS gp1,
+              max(tfa) FILTER (WHERE side = 0) AS tfa0, max(tfa) FILTER (WHERE side = 1) AS tfa1,
+              max(t) FILTER (WHERE side = 0) AS t0, max(t) FILTER (WHERE side = 1) AS t1,
+              bool_or(side = 0) AS has0, bool_or(side = 1) AS has1
+       FROM mo GROUP BY pair),
+cc AS (SELECT pair, customer_type, max(r) FILTER (WHERE side = 0) AS r0, max(r) FILTER (WHERE side = 1) AS r1,
+              max(g) FILTER (WHERE side = 0) AS g0, max(g) FILTER (WHERE side = 1) AS g1
+       FROM ch GROUP BY ALL),
+cm AS (SELECT cc.pair, coalesce(r0 <> 0, false) AS h0, coalesce(r1 <> 0, false) AS h1,
+              CASE WHEN coalesce(r0 <> 0, false) THEN CAST(g0 AS DOUBLE) * 100 / CAST(r0 AS DOUBLE) END AS om0,
+              CASE WHEN coalesce(r1 <> 0, false) THEN CAST(g1 AS DOUBLE) * 100 / CAST(r1 AS DOUBLE) END AS om1,
+              CASE WHEN coalesce(t0 <> 0, false) THEN CASE WHEN coalesce(r0 <> 0, false) THEN CAST(r0 AS DOUBLE) / CAST(t0 AS DOUBLE) ELSE 0 END END AS w0,
+              CASE WHEN coalesce(t1 <> 0, false) THEN CASE WHEN coalesce(r1 <> 0, false) THEN CAST(r1 AS DOUBLE) / CAST(t1 AS DOUBLE) ELSE 0 END END AS w1,
+              coalesce(t0 <> 0, false) AND coalesce(t1 <> 0, false) AS ok
+       FROM cc JOIN pp ON cc.pair = pp.pair),
+terms AS (SELECT pair, sum((w1 - w0) * coalesce(om0, om1, 0)) AS mix,
+                 sum(w0 * (coalesce(om1, om0, 0) - coalesce(om0, om1, 0))) AS rate, bool_and(ok) AS ok
+          FROM cm GROUP BY pair),
+st AS (SELECT pp.pair, {sql.pct('gp0', 'rev0')} AS s1,
+              CASE WHEN ok THEN CAST(round(CAST(mix AS DECIMAL(38,10)), 2) AS DECIMAL(38,2)) END AS s2,
+              CASE WHEN ok THEN CAST(round(CAST(rate AS DECIMAL(38,10)), 2) AS DECIMAL(38,2)) END AS s3,
+              CAST({sql.pct('tfa1', 'rev1')} - {sql.pct('tfa0', 'rev0')} AS DECIMAL(38,2)) AS s4,
+              {sql.pct('gp1', 'rev1')} AS s6
+       FROM pp LEFT JOIN terms ON pp.pair = terms.pair {both})
+SELECT pair, step, bridge_component,
+       CAST(CASE step WHEN 1 THEN s1 WHEN 2 THEN s2 WHEN 3 THEN s3 WHEN 4 THEN s4
+                      WHEN 5 THEN s6 - s1 - s2 - s3 - s4 ELSE s6 END AS DECIMAL(38,2)) AS bridge_value_pp,
+       bridge_category
+FROM st, (VALUES (1, 'Comparison Margin', 'TOTAL'), (2, 'Channel Mix', 'DRIVER'), (3, 'Within-Channel Rate', 'DRIVER'),
+                 (4, 'TFA Impact', 'DRIVER'), (5, 'Interaction / Other', 'RESIDUAL'), (6, 'Current Margin', 'TOTAL'))
+     AS steps(step, bridge_component, bridge_category)
+"""
+
+
+MARGIN_BRIDGE_SQL = (
+    "SELECT step, bridge_component, bridge_value_pp, bridge_category FROM ("
+    + _bridge_sql(
+        "SELECT 0 AS pair, 0 AS side, comparison_period AS period_month FROM report_control "
+        "UNION ALL SELECT 0, 1, current_period FROM report_control",
+        False,
+    )
+    + ")"
+)
+
+MARGIN_BRIDGE_ALL_MONTHS_SQL = (
+    "SELECT printf('%04d-%02d', pair // 12, pair % 12 + 1) AS period_month, step, bridge_component, bridge_value_pp, "
+    "bridge_category FROM ("
+    + _bridge_sql(
+        f"SELECT DISTINCT {_IDX} AS pair, 1 AS side, period_month FROM margin_lines WHERE {sql.WELL_FORMED} "
+        f"UNION ALL SELECT DISTINCT {_IDX} + 1, 0, period_month FROM margin_lines WHERE {sql.WELL_FORMED}",
+        True,
+    )
+    + ")"
+)

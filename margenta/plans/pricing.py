@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from margenta.functions import sql_text as sql
 from margenta.functions.measures import MONEY, pct
 from margenta.operators.realization import realization_detail, realization_lines, realization_ratios, realization_sums
 from margenta.plans.common import lines_and_periods, write_table
@@ -60,3 +61,50 @@ def tier_price_realization(lines: DataFrame) -> DataFrame:
 
 def tier_price_realization_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tier_price_realization(read_lines(spark, tables_dir))
+
+
+# DuckDB statements restating the reports above.
+_REALIZATION_LINES = f"{sql.CORE} AND sales_amt > 0 AND suggested_amt > 0"
+_REALIZATION_SUMS = f"sum(sales_amt) AS ar, sum(suggested_amt) AS sr, sum({sql.GP}) AS gp"
+_REALIZATION_COLUMNS = f"""{sql.money('ar')} AS actual_revenue, {sql.money('sr')} AS suggested_revenue,
+       {sql.money('gp')} AS actual_gp, {sql.money('sr - ar')} AS gp_opportunity,
+       {sql.pct('ar', 'sr')} AS realization_pct, {sql.pct('gp', 'ar')} AS actual_margin_pct,
+       {sql.pct('gp + (sr - ar)', 'sr')} AS suggested_margin_pct, {sql.pct('sr - ar', 'ar')} AS pct_revenue_left_on_table"""
+
+PRICE_REALIZATION_MONTHLY_SQL = f"""
+SELECT period_month, {_REALIZATION_COLUMNS}
+FROM (SELECT period_month, {_REALIZATION_SUMS} FROM margin_lines WHERE {_REALIZATION_LINES} GROUP BY ALL)
+"""
+
+TIER_PRICE_REALIZATION_SQL = f"""
+SELECT period_month, customer_tier, n AS lines, {sql.money('ar')} AS actual_revenue, {sql.money('sr')} AS suggested_revenue,
+       {sql.money('sr - ar')} AS gp_opportunity, {sql.pct('ar', 'sr')} AS realization_pct,
+       {sql.pct('sr - ar', 'ar')} AS pct_revenue_left_on_table
+FROM (SELECT period_month, customer_tier, count(*) AS n, {_REALIZATION_SUMS} FROM margin_lines
+      WHERE {_REALIZATION_LINES} GROUP BY ALL)
+"""
+
+PRICE_REALIZATION_SQL = f"""
+WITH p AS (SELECT 'Comparison' AS period_label, comparison_period AS period_month FROM report_control
+           UNION ALL SELECT 'Current', current_period FROM report_control),
+l AS (SELECT * FROM margin_lines WHERE {_REALIZATION_LINES} AND period_month IN (SELECT period_month FROM p)),
+s AS (SELECT period_month, {_REALIZATION_SUMS} FROM l GROUP BY ALL),
+pr AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY period_month ORDER BY (sr - ar) DESC NULLS LAST,
+                      item_sn2 NULLS LAST, master2 NULLS LAST) AS rk
+                      FROM (SELECT period_month, item_sn2, master2, {_REALIZATION_SUMS} FROM l GROUP BY ALL)) WHERE rk <= 20),
+cu AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY period_month ORDER BY (sr - ar) DESC NULLS LAST,
+                      parentname NULLS LAST, customer_type NULLS LAST, customer_tier NULLS LAST,
+                      price_branch_region NULLS LAST) AS rk
+                      FROM (SELECT period_month, parentname, customer_type, customer_tier, price_branch_region,
+                                   {_REALIZATION_SUMS} FROM l GROUP BY ALL)) WHERE rk <= 20)
+SELECT 'SUMMARY' AS record_type, p.period_label, s.period_month, NULL AS item_sn2, NULL AS master2, NULL AS customer,
+       NULL AS customer_type, NULL AS customer_tier, NULL AS region, {_REALIZATION_COLUMNS}, CAST(NULL AS INT) AS rank_by_opportunity
+FROM s JOIN p ON s.period_month = p.period_month
+UNION ALL
+SELECT 'PRODUCT', p.period_label, pr.period_month, item_sn2, master2, NULL, NULL, NULL, NULL, {_REALIZATION_COLUMNS}, CAST(rk AS INT)
+FROM pr JOIN p ON pr.period_month = p.period_month
+UNION ALL
+SELECT 'CUSTOMER', p.period_label, cu.period_month, NULL, NULL, parentname, customer_type, customer_tier, price_branch_region,
+       {_REALIZATION_COLUMNS}, CAST(rk AS INT)
+FROM cu JOIN p ON cu.period_month = p.period_month
+"""

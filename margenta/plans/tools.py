@@ -133,3 +133,40 @@ SELECT p.parentname AS customer, p.price_branch_region AS region, {sql.ratio('ab
             ELSE 'Flat / Declining' END AS revenue_status
 FROM placed p LEFT JOIN cur ON p.parentname = cur.parentname LEFT JOIN prior ON p.parentname = prior.parentname
 """
+
+TFA_ANALYSIS_SQL = f"""
+WITH p AS (SELECT 'Comparison' AS period_label, comparison_period AS period_month FROM report_control
+           UNION ALL SELECT 'Current', current_period FROM report_control),
+d AS (SELECT period_month, count(DISTINCT txn_date) AS days FROM margin_lines
+      WHERE period_month IN (SELECT period_month FROM p) GROUP BY ALL),
+t AS (SELECT * FROM margin_lines WHERE {sql.TFA} AND period_month IN (SELECT period_month FROM p)),
+pl AS (SELECT period_month, parentname, customer_type, price_branch_region, sum(sales_amt) AS rev, sum(cogs_amt) AS cogs,
+              sum({sql.GP}) AS gp FROM t WHERE gl_code = 'FASTENER TOOLS' GROUP BY ALL HAVING sum({sql.GP}) IS NOT NULL),
+seg AS (SELECT *, CASE WHEN gp < -500 THEN 'Large' WHEN gp < 0 THEN 'Small' ELSE 'No Loss' END AS segment FROM pl),
+big AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY period_month ORDER BY gp, parentname NULLS LAST,
+                       customer_type NULLS LAST, price_branch_region NULLS LAST) AS rk FROM seg WHERE segment = 'Large')
+        WHERE rk <= 20),
+hist AS (SELECT DISTINCT parentname,
+                CAST(substr(period_month, 1, 4) AS INT) * 12 + CAST(substr(period_month, 6, 2) AS INT) - 1 AS idx
+         FROM margin_lines WHERE {sql.PLACEMENT} AND {sql.WELL_FORMED}),
+rows AS (
+  SELECT 'GL_CATEGORY' AS record_type, period_month, gl_code, NULL AS placement_segment, NULL AS customer,
+         NULL AS customer_type, NULL AS region, count(DISTINCT parentname) AS customer_count, sum(sales_amt) AS rev,
+         sum(cogs_amt) AS cogs, sum({sql.GP}) AS gp, CAST(NULL AS BOOLEAN) AS is_new_customer
+  FROM t GROUP BY period_month, gl_code
+  UNION ALL
+  SELECT 'PLACEMENT_SEGMENT', period_month, NULL, segment, NULL, NULL, NULL, count(DISTINCT parentname), sum(rev),
+         sum(cogs), sum(gp), NULL
+  FROM seg GROUP BY period_month, segment
+  UNION ALL
+  SELECT 'LARGE_PLACEMENT', period_month, NULL, NULL, parentname, customer_type, price_branch_region,
+         CASE WHEN parentname IS NULL THEN 0 ELSE 1 END, rev, cogs, gp,
+         NOT EXISTS (SELECT 1 FROM hist h WHERE h.parentname = big.parentname
+                     AND h.idx BETWEEN (CAST(substr(big.period_month, 1, 4) AS INT) * 12 + CAST(substr(big.period_month, 6, 2) AS INT) - 1) - 12
+                                   AND (CAST(substr(big.period_month, 1, 4) AS INT) * 12 + CAST(substr(big.period_month, 6, 2) AS INT) - 1) - 1)
+  FROM big)
+SELECT record_type, p.period_label, rows.period_month, gl_code, placement_segment, customer, customer_type, region,
+       customer_count, {sql.money('rev')} AS tfa_revenue, {sql.money('cogs')} AS tfa_cogs, {sql.money('gp')} AS tfa_gp,
+       {sql.per_day('gp', 'days')} AS tfa_gp_per_day, is_new_customer
+FROM rows JOIN p ON rows.period_month = p.period_month JOIN d ON rows.period_month = d.period_month
+"""
