@@ -244,7 +244,7 @@ def top_customers_requests(lines: DataFrame, requests: DataFrame, current_period
     ).distinct()
     months = wanted.select(F.col("_month").alias("period_month")).distinct()
     groups = (
-        lines.join(F.broadcast(months), "period_month", "left_semi")
+        lines.join(months, "period_month", "left_semi")
         .where(core_line())
         .groupBy("period_month", *ACCOUNT_KEYS)
         .agg(
@@ -325,7 +325,7 @@ def product_performance_requests(lines: DataFrame, requests: DataFrame, current_
     )
     months = asked.select(F.col("_month").alias("period_month")).distinct()
     groups = (
-        lines.join(F.broadcast(months), "period_month", "left_semi")
+        lines.join(months, "period_month", "left_semi")
         .where(core_line() & (F.col("sales_amt") > 0))
         .groupBy("period_month", *PRODUCT_KEYS)
         .agg(
