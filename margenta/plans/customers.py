@@ -115,33 +115,22 @@ def account_profile_latest(lines: DataFrame) -> DataFrame:
 
     Most recent means the greatest transaction date (a missing date is the
     oldest), then load time, then line id; rows tied on all three go to the
-    smallest attributes with nulls last.  The latest key per account comes
-    from an aggregate, and only rows carrying that key are compared further,
-    so no account's lines are ever sorted in a single task.
+    smallest attributes with nulls last.  That order is encoded as one struct
+    whose minimum is the wanted row, so a single aggregate (combined per task
+    before the shuffle) finds it; no account's lines are sorted or joined back.
     """
     named = lines.where(F.col("parentname").isNotNull())
-    recency = F.struct("txn_date", "loaded_at", "line_id")
-    latest = named.groupBy("parentname").agg(
-        F.max(recency).alias("_latest"), F.max("txn_date").alias("last_txn_date")
-    )
-    keyed = latest.select(
-        F.col("parentname").alias("_p"),
-        F.col("_latest.txn_date").alias("_t"),
-        F.col("_latest.loaded_at").alias("_l"),
-        F.col("_latest.line_id").alias("_i"),
-        "last_txn_date",
-    )
-    tied = named.join(
-        keyed,
-        (named["parentname"] == keyed["_p"])
-        & named["txn_date"].eqNullSafe(keyed["_t"])
-        & named["loaded_at"].eqNullSafe(keyed["_l"])
-        & named["line_id"].eqNullSafe(keyed["_i"]),
-    )
-    order = []
+    oldest = F.lit(2**31)
+    order = [
+        F.coalesce(-F.unix_date("txn_date"), oldest).alias("_t"),
+        (-F.unix_micros("loaded_at")).alias("_l"),
+        (-F.col("line_id")).alias("_i"),
+    ]
     for c in ATTRIBUTES:
         order += [F.col(c).isNull().alias(f"_{c}_null"), F.col(c).alias(f"_{c}")]
-    best = tied.groupBy("parentname").agg(F.min(F.struct(*order)).alias("_best"), F.first("last_txn_date").alias("last_txn_date"))
+    best = named.groupBy("parentname").agg(
+        F.min(F.struct(*order)).alias("_best"), F.max("txn_date").alias("last_txn_date")
+    )
     return best.select(
         "parentname",
         F.col("_best._customer_type").alias("customer_type"),
