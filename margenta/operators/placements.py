@@ -65,14 +65,13 @@ def all_month_placements(lines: DataFrame, threshold: int = LARGE_PLACEMENT_LOSS
 def account_month_core(lines: DataFrame, accounts: DataFrame | None = None) -> DataFrame:
     """Core revenue, GP and line count per account and well-formed month, all regions.
 
-    With ``accounts`` given, lines are first narrowed to those accounts by a
-    semi join, so only placed accounts are aggregated.
+    The lines are aggregated first (combined per task before the shuffle, so
+    the largest account costs a few rows per task); with ``accounts`` given,
+    only the aggregated rows of those accounts are kept, by a semi join.
     """
     src = lines.where(well_formed("period_month") & F.col("parentname").isNotNull())
-    if accounts is not None:
-        src = src.join(accounts.select("parentname").distinct(), "parentname", "left_semi")
     core = core_line()
-    return (
+    sums = (
         src.groupBy("parentname", "period_month")
         .agg(
             sum_only(core, "sales_amt").alias("core_revenue"),
@@ -81,3 +80,6 @@ def account_month_core(lines: DataFrame, accounts: DataFrame | None = None) -> D
         )
         .withColumn("month_idx", month_index("period_month"))
     )
+    if accounts is not None:
+        sums = sums.join(accounts.select("parentname").distinct(), "parentname", "left_semi")
+    return sums

@@ -64,3 +64,27 @@ def test_control_table_needs_exactly_one_row(spark):
     for control in (empty, two):
         with pytest.raises(ControlTableError):
             control_periods(control)
+
+
+def test_conflicting_line_ids_match_an_exact_count(spark, data_root):
+    import oracle
+    from margenta.sources import schema
+
+    folder = os.path.join(data_root, "odd")
+    got = {r.line_id for r in current_lines(read_lines(spark, folder)).where("_versions > 1").collect()}
+    columns = ", ".join(schema.LINE_COLUMNS)
+    want = {
+        r[0]
+        for r in oracle.duck(folder).execute(
+            f"SELECT line_id FROM (SELECT DISTINCT {columns} FROM margin_lines m WHERE loaded_at = "
+            "(SELECT max(loaded_at) FROM margin_lines x WHERE x.line_id = m.line_id)) GROUP BY line_id HAVING count(*) > 1"
+        ).fetchall()
+    }
+    assert got == want and got
+
+
+def test_a_line_copied_many_times_counts_once(spark):
+    copies = [dict(line_id=7, sales_amt=5, suggested_amt=None) for _ in range(500)]
+    lines = make_lines(spark, copies + [dict(line_id=8, sales_amt=1)])
+    got = {r.line_id: r._versions for r in current_lines(lines.repartition(8)).collect()}
+    assert got == {7: 1, 8: 1}
