@@ -185,12 +185,16 @@ def account_history_requests(lines: DataFrame, requests: DataFrame) -> DataFrame
             F.count_distinct("item_sn2").alias("distinct_products"),
             sum_money("sales_qty").alias("total_qty"),
         )
+        .withColumn("margin_pct", pct("gp", "revenue"))
     )
     names = groups.select("parentname").distinct()
     searches = asked.select("_search").distinct()
     matched = match_contains(searches, "_search", names, ["parentname"])
     tuples = asked.select("_search", "_cutoff").distinct().join(matched, "_search")
-    answers = tuples.join(groups, "parentname").where(F.col("period_month") >= F.col("_cutoff"))
+    # The (search, name) pairs are few but each fans out to many account rows:
+    # spread them over the cluster so the fan-out does not run in one task.
+    spread = tuples.repartition(lines.sparkSession.sparkContext.defaultParallelism, "parentname", "_search")
+    answers = spread.join(groups, "parentname").where(F.col("period_month") >= F.col("_cutoff"))
     return asked.join(answers, ["_search", "_cutoff"]).select(
         "request_id",
         "period_month",
@@ -202,7 +206,7 @@ def account_history_requests(lines: DataFrame, requests: DataFrame) -> DataFrame
         "revenue",
         "cogs",
         "gp",
-        pct("gp", "revenue").alias("margin_pct"),
+        "margin_pct",
         "tfa_gp",
         F.col("distinct_products").cast(LongType()),
         "total_qty",
