@@ -13,7 +13,9 @@ available, stops, and returns its final result as a batch DataFrame.
 * daily revenue: per transaction date, lines split into on-time and late by
   their load time.  A day's window closes, by an event-time timeout on the
   load clock, once its allowed lateness has passed; later arrivals still
-  update the day, but only its late figures.
+  update the day, but only its late figures.  The load-clock watermark
+  trails the newest load time by the allowed lateness; the source is read in
+  load order, so no line is older than it when it arrives.
 """
 
 from __future__ import annotations
