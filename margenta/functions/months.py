@@ -72,3 +72,15 @@ def month_last_day(c: str | Column = "period_month") -> Column:
     """Last calendar day of a well-formed month; null otherwise."""
     col = F.col(c) if isinstance(c, str) else c
     return F.when(well_formed(col), F.last_day(F.to_date(F.concat(col, F.lit("-01")), "yyyy-MM-dd")))
+
+
+def utc_date(ts: str | Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session's time zone."""
+    col = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_seconds(col) / 86400).cast("int"))
+
+
+def utc_midnight(day: str | Column) -> Column:
+    """The instant 00:00 UTC of a date, whatever the session's time zone."""
+    col = F.col(day) if isinstance(day, str) else day
+    return F.timestamp_seconds(F.unix_date(col).cast("long") * 86400)

@@ -24,7 +24,7 @@ from margenta.functions.measures import (
     sum_where,
     tfa_line,
 )
-from margenta.functions.months import month_cutoff_col
+from margenta.functions.months import month_cutoff_col, utc_date
 from margenta.operators.text_match import match_contains
 from margenta.plans.accounts import ACCOUNT_KEYS, PRODUCT_KEYS
 from margenta.sources.periods import resolve_periods
@@ -83,7 +83,7 @@ def request_arguments(requests: DataFrame, current_period: str | None) -> DataFr
     return requests.select(
         "request_id",
         "report",
-        F.to_date("requested_at").alias("as_of"),
+        utc_date("requested_at").alias("as_of"),
         months.cast(IntegerType()).alias("months"),
         limit.cast(IntegerType()).alias("row_limit"),
         month.alias("period_month"),
@@ -109,7 +109,7 @@ def report_request_usage(requests: DataFrame) -> DataFrame:
     ) | ((report == "product_performance") & limit.isNotNull() & ((limit < 1) | (limit > 50)))
     defaulted = (lookback & months.isNull()) | (report.isin(list(LIMIT_CAPS)) & limit.isNull())
     unusable = (report == "account_history") & F.col("account_name").isNull()
-    counts = requests.groupBy(F.to_date("requested_at").alias("request_date"), "report").agg(
+    counts = requests.groupBy(utc_date("requested_at").alias("request_date"), "report").agg(
         F.count(F.lit(1)).alias("requests"),
         F.count(F.when(clamped, 1)).alias("clamped"),
         F.count(F.when(defaulted, 1)).alias("defaulted"),
@@ -131,7 +131,7 @@ def margin_history_requests(lines: DataFrame, requests: DataFrame) -> DataFrame:
     """
     asked = requests.where(F.col("report") == "margin_history").select(
         "request_id",
-        month_cutoff_col(F.to_date("requested_at"), _clamped(F.col("months"), 1, 24, 6)).alias("_cutoff"),
+        month_cutoff_col(utc_date("requested_at"), _clamped(F.col("months"), 1, 24, 6)).alias("_cutoff"),
     )
     cutoffs = asked.select("_cutoff").distinct()
     core = core_line()
@@ -172,7 +172,7 @@ def account_history_requests(lines: DataFrame, requests: DataFrame) -> DataFrame
     asked = requests.where((F.col("report") == "account_history") & F.col("account_name").isNotNull()).select(
         "request_id",
         F.col("account_name").alias("_search"),
-        month_cutoff_col(F.to_date("requested_at"), _clamped(F.col("months"), 1, 24, 6)).alias("_cutoff"),
+        month_cutoff_col(utc_date("requested_at"), _clamped(F.col("months"), 1, 24, 6)).alias("_cutoff"),
     )
     groups = (
         lines.where(account_line() & F.col("parentname").isNotNull())
@@ -378,7 +378,7 @@ def product_performance_requests_job(spark: SparkSession, tables_dir: str) -> Da
 # DuckDB statements restating the reports above.
 _KNOWN = ", ".join(sql.quote(r) for r in REPORTS)
 REQUEST_ARGUMENTS_SQL = f"""
-SELECT request_id, report, CAST(requested_at AS DATE) AS as_of,
+SELECT request_id, report, CAST(timezone('UTC', requested_at) AS DATE) AS as_of,
        CASE WHEN report IN ('margin_history', 'account_history') THEN CASE WHEN months IS NULL THEN 6 ELSE least(greatest(months, 1), 24) END END AS months,
        CAST(CASE WHEN report = 'top_customers' THEN CASE WHEN row_limit IS NULL THEN 20 ELSE least(greatest(row_limit, 1), 100) END
             WHEN report = 'product_performance' THEN CASE WHEN row_limit IS NULL THEN 20 ELSE least(greatest(row_limit, 1), 50) END END AS INT) AS row_limit,
@@ -393,7 +393,7 @@ FROM report_requests
 """
 
 REPORT_REQUEST_USAGE_SQL = """
-SELECT CAST(requested_at AS DATE) AS request_date, report, count(*) AS requests,
+SELECT CAST(timezone('UTC', requested_at) AS DATE) AS request_date, report, count(*) AS requests,
        count(*) FILTER (WHERE (report IN ('margin_history', 'account_history') AND (months < 1 OR months > 24))
                            OR (report = 'top_customers' AND (row_limit < 1 OR row_limit > 100))
                            OR (report = 'product_performance' AND (row_limit < 1 OR row_limit > 50))) AS clamped,
@@ -404,7 +404,7 @@ FROM report_requests GROUP BY ALL
 """
 
 _CUTOFF = (
-    "strftime(date_trunc('month', CAST(requested_at AS DATE)) - to_months(CASE WHEN months IS NULL THEN 6 ELSE least(greatest(months, 1), 24) END), '%Y-%m')"
+    "strftime(date_trunc('month', CAST(timezone('UTC', requested_at) AS DATE)) - to_months(CASE WHEN months IS NULL THEN 6 ELSE least(greatest(months, 1), 24) END), '%Y-%m')"
 )
 
 MARGIN_HISTORY_REQUESTS_SQL = f"""

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from margenta.functions.measures import core_line, line_gp, sum_money, sum_where, tfa_line
+from margenta.functions.months import utc_date
 from margenta.plans.quality import ConflictingVersions, current_lines
 from margenta.session import run_folder
 from margenta.sources import schema
@@ -174,12 +175,12 @@ def merge_batch(spark: SparkSession, root: str, batch: DataFrame, label: str) ->
 
 def load_dates(lines: DataFrame) -> list[dt.date]:
     """The UTC load dates present, in order (one small list to the driver)."""
-    return [r["d"] for r in lines.select(F.to_date("loaded_at").alias("d")).distinct().orderBy("d").collect()]
+    return [r["d"] for r in lines.select(utc_date("loaded_at").alias("d")).distinct().orderBy("d").collect()]
 
 
 def merge_loads(spark: SparkSession, root: str, lines: DataFrame, first: dt.date, last: dt.date) -> bool:
     """Merge the lines loaded from ``first`` to ``last`` (UTC dates) as one batch."""
-    day = F.to_date("loaded_at")
+    day = utc_date("loaded_at")
     batch = lines.where((day >= F.lit(first)) & (day <= F.lit(last)))
     return merge_batch(spark, root, batch, f"{first.isoformat()}_{last.isoformat()}")
 

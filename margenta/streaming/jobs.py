@@ -40,14 +40,11 @@ from pyspark.sql.types import (
 
 from margenta.functions import sql_text as sql
 from margenta.functions.measures import LARGE_PLACEMENT_LOSS, MONEY, core_line, line_gp, pct, placement_line, sum_where
+from margenta.functions.months import utc_midnight
 from margenta.session import run_folder, table_path
 from margenta.streaming.sources import last_epoch, latest_rows, line_stream, run_until_caught_up, write_epoch
 
 
-def _cents_to_money(cents: int | None) -> Decimal | None:
-    return None if cents is None else Decimal(int(cents)).scaleb(-2)
-
-
 def channel_totals(lines: DataFrame) -> DataFrame:
     """Lines, core revenue and core GP per month and channel (works on a stream or a table)."""
     core = core_line()
@@ -99,6 +96,11 @@ ALERT_OUTPUT = StructType(
 
 
 def _alert_tracker(threshold_cents: int):
+    # Everything the tracker uses is local or from pandas and the standard
+    # library, so it is shipped to the Python workers by value.
+    def money(cents):
+        return None if cents is None else Decimal(int(cents)).scaleb(-2)
+
     def track(key, frames, state):
         if state.exists:
             running, alerted, alert_at, alert_cents, seq = state.get
@@ -124,8 +126,8 @@ def _alert_tracker(threshold_cents: int):
                     "parentname": [key[1]],
                     "region": [key[2]],
                     "alert_loaded_at": [alert_at],
-                    "net_gp_at_alert": [_cents_to_money(alert_cents)],
-                    "final_net_gp": [_cents_to_money(running)],
+                    "net_gp_at_alert": [money(alert_cents)],
+                    "final_net_gp": [money(running)],
                     "seq": [seq],
                 }
             )
@@ -192,6 +194,9 @@ DAY_OUTPUT = StructType(
 
 
 def _day_tracker(lateness_days: int):
+    def money(cents):
+        return None if cents is None else Decimal(int(cents)).scaleb(-2)
+
     def track(key, frames, state):
         day = key[0]
         if isinstance(day, pd.Timestamp):
@@ -224,9 +229,9 @@ def _day_tracker(lateness_days: int):
             {
                 "txn_date": [day],
                 "lines": [lines],
-                "revenue": [_cents_to_money(revenue)],
-                "on_time_revenue": [_cents_to_money(on_time)],
-                "late_revenue": [_cents_to_money(late)],
+                "revenue": [money(revenue)],
+                "on_time_revenue": [money(on_time)],
+                "late_revenue": [money(late)],
                 "late_lines": [late_lines],
                 "closed": [closed],
                 "seq": [seq],
@@ -238,7 +243,7 @@ def _day_tracker(lateness_days: int):
 
 def on_time(lateness_days: int) -> F.Column:
     """A line is on time when loaded before midnight UTC of txn_date + lateness + 1 day."""
-    deadline = F.to_timestamp(F.date_add("txn_date", lateness_days + 1))
+    deadline = utc_midnight(F.date_add("txn_date", lateness_days + 1))
     return F.col("loaded_at") < deadline
 
 
@@ -313,7 +318,7 @@ FROM f WHERE k = 1
 """
 
 STREAMING_DAILY_REVENUE_SQL = """
-WITH l AS (SELECT txn_date, sales_amt, loaded_at < CAST(txn_date + INTERVAL ($lateness + 1) DAY AS TIMESTAMPTZ) AS on_time
+WITH l AS (SELECT txn_date, sales_amt, loaded_at < timezone('UTC', CAST(txn_date + INTERVAL ($lateness + 1) DAY AS TIMESTAMP)) AS on_time
            FROM margin_lines WHERE txn_date IS NOT NULL)
 SELECT txn_date, count(*) AS lines, CAST(coalesce(sum(sales_amt), 0) AS DECIMAL(38,2)) AS revenue,
        CAST(coalesce(sum(sales_amt) FILTER (WHERE on_time), 0) AS DECIMAL(38,2)) AS on_time_revenue,

@@ -54,3 +54,19 @@ def test_stream_with_restart_matches_exact_totals(spark, sf001, deliveries, name
     result = job(spark, inbox, out, max_files_per_trigger=1)
     problem = oracle.diff(oracle.rows_of_spark(result), oracle.rows_of_duck(oracle.duck(sf001), statement))
     assert problem == "", problem
+
+
+@pytest.mark.parametrize("factory", [lambda: jobs._alert_tracker(50000), lambda: jobs._day_tracker(3)])
+def test_stateful_functions_ship_without_the_package(factory, tmp_path):
+    """Executors need not have this package installed to run the stateful functions."""
+    import subprocess
+    import sys
+
+    from pyspark import cloudpickle
+
+    blob = tmp_path / "tracker.pkl"
+    blob.write_bytes(cloudpickle.dumps(factory()))
+    code = f"import pickle; f = pickle.loads(open({str(blob)!r}, 'rb').read()); assert callable(f)"
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "-c", code], cwd=tmp_path, env=env, capture_output=True, text=True)
+    assert done.returncode == 0, done.stderr
