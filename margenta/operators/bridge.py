@@ -40,12 +40,22 @@ STEPS = [
     (6, "Current Margin", "TOTAL"),
 ]
 
+# The same waterfall with pricing regions in place of channels.
+REGION_STEPS = [
+    (1, "Comparison Margin", "TOTAL"),
+    (2, "Region Mix", "DRIVER"),
+    (3, "Within-Region Rate", "DRIVER"),
+    (4, "TFA Impact", "DRIVER"),
+    (5, "Interaction / Other", "RESIDUAL"),
+    (6, "Current Margin", "TOTAL"),
+]
+
 
-def channel_month_sums(lines: DataFrame) -> DataFrame:
-    """Core revenue and GP per month and channel."""
+def channel_month_sums(lines: DataFrame, key: str = "customer_type") -> DataFrame:
+    """Core revenue and GP per month and segment (the channel unless ``key`` names another column)."""
     return (
         lines.where(core_line())
-        .groupBy("period_month", "customer_type")
+        .groupBy("period_month", F.col(key).alias("segment"))
         .agg(sum_money("sales_amt").alias("core_revenue"), sum_money(line_gp()).alias("core_gp"))
     )
 
@@ -73,7 +83,7 @@ def _round2(x: Column) -> Column:
     return F.round(x.cast(DecimalType(38, 10)), 2).cast(MONEY)
 
 
-def step_rows() -> Column:
+def step_rows(steps: list[tuple[int, str, str]] = STEPS) -> Column:
     """The six (step, component, category) rows as an array of structs."""
     return F.array(
         *[
@@ -82,15 +92,21 @@ def step_rows() -> Column:
                 F.lit(name).alias("bridge_component"),
                 F.lit(category).alias("bridge_category"),
             )
-            for step, name, category in STEPS
+            for step, name, category in steps
         ]
     )
 
 
-def bridge_pairs(channels: DataFrame, months: DataFrame, *, require_both: bool = True) -> DataFrame:
+def bridge_pairs(
+    channels: DataFrame,
+    months: DataFrame,
+    *,
+    require_both: bool = True,
+    steps: list[tuple[int, str, str]] = STEPS,
+) -> DataFrame:
     """The six bridge steps for every pair present on both sides of ``months``.
 
-    ``channels``: pair, side, customer_type, core_revenue, core_gp.
+    ``channels``: pair, side, segment, core_revenue, core_gp.
     ``months``: pair, side, revenue, gp, tfa_gp, core_revenue.
     Returns pair, step, bridge_component, bridge_value_pp, bridge_category.
     With ``require_both`` a pair needs lines on both sides to appear.
@@ -110,7 +126,7 @@ def bridge_pairs(channels: DataFrame, months: DataFrame, *, require_both: bool =
     if require_both:
         per_pair = per_pair.where(F.col("has_side0").isNotNull() & F.col("has_side1").isNotNull())
 
-    per_channel = channels.groupBy("pair", "customer_type").agg(
+    per_channel = channels.groupBy("pair", "segment").agg(
         _side("core_revenue", 0).alias("r0"),
         _side("core_revenue", 1).alias("r1"),
         _side("core_gp", 0).alias("g0"),
@@ -144,7 +160,7 @@ def bridge_pairs(channels: DataFrame, months: DataFrame, *, require_both: bool =
     s2 = F.when(F.col("ok"), _round2(F.col("mix")))
     s3 = F.when(F.col("ok"), _round2(F.col("rate")))
     s4 = (pct("tfa1", "rev1") - pct("tfa0", "rev0")).cast(MONEY)
-    steps = per_pair.join(terms, "pair", "left").select(
+    values_by_pair = per_pair.join(terms, "pair", "left").select(
         "pair",
         s1.alias("s1"),
         s2.alias("s2"),
@@ -162,7 +178,7 @@ def bridge_pairs(channels: DataFrame, months: DataFrame, *, require_both: bool =
                 values[step].cast(MONEY).alias("bridge_value_pp"),
                 F.lit(category).alias("bridge_category"),
             )
-            for step, name, category in STEPS
+            for step, name, category in steps
         ]
     )
-    return steps.select("pair", F.inline(rows))
+    return values_by_pair.select("pair", F.inline(rows))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from margenta.functions import sql_text as sql
 from margenta.functions.months import month_index, month_text, well_formed
-from margenta.operators.bridge import bridge_pairs, channel_month_sums, month_sums, step_rows
+from margenta.operators.bridge import REGION_STEPS, STEPS, bridge_pairs, channel_month_sums, month_sums, step_rows
 from margenta.plans.common import lines_and_periods, write_table
 from margenta.sources.periods import Periods
 from margenta.sources.tables import read_lines
@@ -25,14 +25,19 @@ def _sides(periods: Periods) -> F.Column:
     return F.filter(F.array(*parts), lambda x: x.isNotNull())
 
 
-def margin_bridge(lines: DataFrame, periods: Periods) -> DataFrame:
-    """Six waterfall steps from the comparison month's blended margin to the current one's."""
+def margin_bridge(
+    lines: DataFrame, periods: Periods, key: str = "customer_type", names: list[tuple[int, str, str]] = STEPS
+) -> DataFrame:
+    """Six waterfall steps from the comparison month's blended margin to the current one's.
+
+    Mix and rate are taken over channels, or over the segments of ``key``.
+    """
     src = lines.where(periods.in_periods())
-    channels = channel_month_sums(src).withColumn("side", F.explode(_sides(periods))).withColumn("pair", F.lit(0))
+    channels = channel_month_sums(src, key).withColumn("side", F.explode(_sides(periods))).withColumn("pair", F.lit(0))
     months = month_sums(src).withColumn("side", F.explode(_sides(periods))).withColumn("pair", F.lit(0))
-    steps = bridge_pairs(channels, months, require_both=False).drop("pair")
+    steps = bridge_pairs(channels, months, require_both=False, steps=names).drop("pair")
     # The six steps always appear, even when a reporting month has no line at all.
-    shell = lines.sparkSession.range(1).select(F.inline(step_rows()))
+    shell = lines.sparkSession.range(1).select(F.inline(step_rows(names)))
     return (
         shell.join(steps.drop("bridge_component", "bridge_category"), "step", "left")
         .select("step", "bridge_component", "bridge_value_pp", "bridge_category")
@@ -40,6 +45,16 @@ def margin_bridge(lines: DataFrame, periods: Periods) -> DataFrame:
     )
 
 
+def margin_bridge_by_region(lines: DataFrame, periods: Periods) -> DataFrame:
+    """The margin waterfall with pricing regions in place of channels: regional mix against regional rate."""
+    return margin_bridge(lines, periods, "price_branch_region", REGION_STEPS)
+
+
+def margin_bridge_by_region_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lines, periods = lines_and_periods(spark, tables_dir)
+    return margin_bridge_by_region(lines, periods)
+
+
 def margin_bridge_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the bridge steps as a table and report from it."""
     lines, periods = lines_and_periods(spark, tables_dir)
@@ -75,11 +90,11 @@ def margin_bridge_all_months_job(spark: SparkSession, tables_dir: str) -> DataFr
 _IDX = "(CAST(substr(period_month, 1, 4) AS INT) * 12 + CAST(substr(period_month, 6, 2) AS INT) - 1)"
 
 
-def _bridge_sql(sides: str, require_both: bool) -> str:
+def _bridge_sql(sides: str, require_both: bool, key: str = "customer_type", names: list = STEPS) -> str:
     both = "WHERE has0 AND has1" if require_both else ""
     return f"""
 WITH sides AS ({sides}),
-ch AS (SELECT s.pair, s.side, customer_type, sum(sales_amt) AS r, sum({sql.GP}) AS g
+ch AS (SELECT s.pair, s.side, {key} AS segment, sum(sales_amt) AS r, sum({sql.GP}) AS g
        FROM margin_lines l JOIN sides s ON l.period_month = s.period_month WHERE {sql.CORE} GROUP BY ALL),
 mo AS (SELECT s.pair, s.side, sum(sales_amt) AS rev, sum({sql.GP}) AS gp,
               sum(CASE WHEN {sql.TFA} THEN {sql.GP} ELSE 0 END) AS tfa,
@@ -91,7 +106,7 @@ pp AS (SELECT pair, max(rev) FILTER (WHERE side = 0) AS rev0, max(rev) FILTER (W
               max(t) FILTER (WHERE side = 0) AS t0, max(t) FILTER (WHERE side = 1) AS t1,
               bool_or(side = 0) AS has0, bool_or(side = 1) AS has1
        FROM mo GROUP BY pair),
-cc AS (SELECT pair, customer_type, max(r) FILTER (WHERE side = 0) AS r0, max(r) FILTER (WHERE side = 1) AS r1,
+cc AS (SELECT pair, segment, max(r) FILTER (WHERE side = 0) AS r0, max(r) FILTER (WHERE side = 1) AS r1,
               max(g) FILTER (WHERE side = 0) AS g0, max(g) FILTER (WHERE side = 1) AS g1
        FROM ch GROUP BY ALL),
 cm AS (SELECT cc.pair, coalesce(r0 <> 0, false) AS h0, coalesce(r1 <> 0, false) AS h1,
@@ -114,8 +129,7 @@ SELECT pair, step, bridge_component,
        CAST(CASE step WHEN 1 THEN s1 WHEN 2 THEN s2 WHEN 3 THEN s3 WHEN 4 THEN s4
                       WHEN 5 THEN s6 - s1 - s2 - s3 - s4 ELSE s6 END AS DECIMAL(38,2)) AS bridge_value_pp,
        bridge_category
-FROM st, (VALUES (1, 'Comparison Margin', 'TOTAL'), (2, 'Channel Mix', 'DRIVER'), (3, 'Within-Channel Rate', 'DRIVER'),
-                 (4, 'TFA Impact', 'DRIVER'), (5, 'Interaction / Other', 'RESIDUAL'), (6, 'Current Margin', 'TOTAL'))
+FROM st, (VALUES {", ".join(f"({n}, {sql.quote(c)}, {sql.quote(k)})" for n, c, k in names)})
      AS steps(step, bridge_component, bridge_category)
 """
 
@@ -130,6 +144,18 @@ MARGIN_BRIDGE_SQL = (
     + ")"
 )
 
+MARGIN_BRIDGE_BY_REGION_SQL = (
+    "SELECT step, bridge_component, bridge_value_pp, bridge_category FROM ("
+    + _bridge_sql(
+        "SELECT 0 AS pair, 0 AS side, comparison_period AS period_month FROM report_control "
+        "UNION ALL SELECT 0, 1, current_period FROM report_control",
+        False,
+        "price_branch_region",
+        REGION_STEPS,
+    )
+    + ")"
+)
+
 MARGIN_BRIDGE_ALL_MONTHS_SQL = (
     "SELECT printf('%04d-%02d', pair // 12, pair % 12 + 1) AS period_month, step, bridge_component, bridge_value_pp, "
     "bridge_category FROM ("

@@ -63,6 +63,16 @@ def test_bridge_steps_add_up(summary_lines):
     assert sum(steps[:5]) == steps[5]
 
 
+def test_regional_bridge_adds_up_and_names_regions(summary_lines):
+    from margenta.plans.bridge import margin_bridge_by_region
+
+    rows = margin_bridge_by_region(summary_lines, PERIODS).collect()
+    values = [r.bridge_value_pp for r in rows]
+    assert [r.bridge_component for r in rows][1:3] == ["Region Mix", "Within-Region Rate"]
+    assert values[0] == D("24.00") and values[5] == D("22.80") and values[3] == D("-2.40")
+    assert sum(values[:5]) == values[5]
+
+
 def test_regions_drop_corporate_and_keep_period_share(summary_lines):
     rows = regional_performance(regional_margin(summary_lines, PERIODS)).where("period_label = 'Current'").collect()
     assert [(r.region, r.revenue_share_pct) for r in rows] == [("Texas", D("50.00"))]
