@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType
 
 from margenta.functions import sql_text as sql
-from margenta.functions.measures import MONEY, pct, round_money
+from margenta.functions.measures import MONEY, core_line, pct, round_money
 from margenta.functions.months import month_index, well_formed
 from margenta.operators.placements import account_month_core, all_month_placements
 from margenta.plans.tools import revenue_status
@@ -151,6 +151,58 @@ def repeat_placement_accounts(lines: DataFrame) -> DataFrame:
     )
 
 
+def placement_region_spread(lines: DataFrame) -> DataFrame:
+    """Large placements whose account bought most of its core revenue that month in another region.
+
+    Core revenue is summed per account, month and region (a few rows per
+    account); the account's main region is the one with the most revenue,
+    ties to the smaller region name with nulls last.
+    """
+    placed = all_month_placements(lines)
+    by_region = (
+        lines.where(core_line() & F.col("parentname").isNotNull() & well_formed())
+        .groupBy("parentname", "period_month", "price_branch_region")
+        .agg(F.sum("sales_amt").alias("_rev"))
+        .join(placed.select("parentname").distinct(), "parentname", "left_semi")
+    )
+    w = Window.partitionBy("parentname", "period_month")
+    ranked = by_region.withColumn("_total", F.sum("_rev").over(w)).withColumn(
+        "_rank",
+        F.row_number().over(
+            w.orderBy(F.col("_rev").desc_nulls_last(), F.col("price_branch_region").asc_nulls_last())
+        ),
+    )
+    main = ranked.where(F.col("_rank") == 1).select(
+        "parentname", "period_month", F.col("price_branch_region").alias("main_region"),
+        F.col("_rev").alias("_main_rev"), "_total",
+    )
+    own = ranked.select(
+        F.col("parentname").alias("_own_name"),
+        F.col("period_month").alias("_own_month"),
+        F.col("price_branch_region").alias("_own_region"),
+        F.col("_rev").alias("_own_rev"),
+    )
+    joined = placed.join(main, ["parentname", "period_month"]).join(
+        own,
+        (F.col("parentname") == F.col("_own_name"))
+        & (F.col("period_month") == F.col("_own_month"))
+        & F.col("price_branch_region").eqNullSafe(F.col("_own_region")),
+        "left",
+    )
+    return joined.where(~F.col("main_region").eqNullSafe(F.col("price_branch_region"))).select(
+        "period_month",
+        "parentname",
+        F.col("price_branch_region").alias("region"),
+        "main_region",
+        pct(F.coalesce("_own_rev", F.lit(0)).cast(MONEY), F.col("_total").cast(MONEY)).alias("region_share_pct"),
+        pct(F.col("_main_rev").cast(MONEY), F.col("_total").cast(MONEY)).alias("main_region_share_pct"),
+    )
+
+
+def placement_region_spread_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return placement_region_spread(read_lines(spark, tables_dir))
+
+
 def tfa_conversion_all_months_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tfa_conversion_all_months(read_lines(spark, tables_dir))
 
@@ -217,3 +269,18 @@ SELECT parentname, count(DISTINCT period_month) AS placement_months, count(*) AS
        min(period_month) AS first_month, max(period_month) AS last_month, {sql.money('sum(-net_gp)')} AS total_cost
 FROM ({_PLACED.replace('$named', 'AND parentname IS NOT NULL')}) GROUP BY parentname HAVING count(DISTINCT period_month) >= 2
 """
+
+PLACEMENT_REGION_SPREAD_SQL = f"""
+WITH p AS ({_PLACED.replace('$named', 'AND parentname IS NOT NULL')}),
+r AS (SELECT parentname, period_month, price_branch_region, sum(sales_amt) AS rev FROM margin_lines
+      WHERE {sql.CORE} AND parentname IS NOT NULL AND {sql.WELL_FORMED} GROUP BY ALL),
+k AS (SELECT *, sum(rev) OVER (PARTITION BY parentname, period_month) AS total,
+             row_number() OVER (PARTITION BY parentname, period_month ORDER BY rev DESC NULLS LAST,
+                                price_branch_region ASC NULLS LAST) AS rk FROM r)
+SELECT p.period_month, p.parentname, p.price_branch_region AS region, m.price_branch_region AS main_region,
+       {sql.pct('coalesce(o.rev, 0)', 'm.total')} AS region_share_pct, {sql.pct('m.rev', 'm.total')} AS main_region_share_pct
+FROM p JOIN k m ON m.parentname = p.parentname AND m.period_month = p.period_month AND m.rk = 1
+LEFT JOIN k o ON o.parentname = p.parentname AND o.period_month = p.period_month
+     AND o.price_branch_region IS NOT DISTINCT FROM p.price_branch_region
+WHERE m.price_branch_region IS DISTINCT FROM p.price_branch_region
+"""
