@@ -7,9 +7,9 @@ The join is exact and never lists the pairs of a group:
 2. The remaining ones, equal sets once, are gathered into neighbourhoods: two
    linked sets share one of the rarest quarter of their shingles.
 3. Inside a neighbourhood, T-occurrence searches over inverted lists find the
-   sets that share enough shingles with a query.  The neighbourhood's first set
-   asks first; only sets that it does not reach have to ask as well, since the
-   others are connected through it.
+   sets that share enough shingles with a query.  A few sets of each
+   neighbourhood ask first.  Those linked to the one that reaches most are
+   connected through it; only the others have to ask as well.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ WORDS = 5
 PERCENT = 75
 #: Shingles handled at once by a task.
 CHUNK = 1 << 20
+#: Sets of a neighbourhood that ask first.
+FIRST_QUERIES = 4
 #: Cost of probing a long list against merging it, in the choice of how many lists are long.
 _PROBE_COST = 0.01
 
@@ -227,13 +229,13 @@ def _search_group(table: pa.Table) -> pa.Table:
     return pa.table({"key": np.concatenate(ones), "other": np.concatenate(others)})
 
 
-def search_links(index: DataFrame, queries: DataFrame) -> DataFrame:
-    """Search ``queries`` in ``index`` (key, area, n, shingles); both are compared within their area only.
+def search_links(sets: DataFrame, index: DataFrame, queries: DataFrame) -> DataFrame:
+    """Search the sets of ``queries`` among those of ``index`` (both key, area, n), within their area only.
 
     Small areas share a group of about CHUNK shingles.  Large ones are cut into
-    blocks of that size, and every block of queries meets every block of the index.
+    blocks of that size, and every block of queries meets every block of the
+    index.  Only keys are dealt out; the shingles of ``sets`` join them last.
     """
-    columns = ["key", "area", "n", "shingles"]
     sizes = index.groupBy("area").agg(F.sum("n").alias("index_size"))
     asked = queries.groupBy("area").agg(F.sum("n").alias("query_size"))
     areas = stored(
@@ -241,30 +243,35 @@ def search_links(index: DataFrame, queries: DataFrame) -> DataFrame:
             "area",
             F.ceil(F.col("index_size") / CHUNK).alias("index_blocks"),
             F.ceil(F.col("query_size") / CHUNK).alias("query_blocks"),
-            F.col("index_size"),
+            "index_size",
         ),
         "areas",
     )
     total = areas.agg(F.sum("index_size")).first()[0] or 0
-    groups = max(64, total // CHUNK)
     alone = (F.col("index_blocks") > 1) | (F.col("query_blocks") > 1)
-    group = F.when(alone, F.col("area")).otherwise(-1 - F.pmod(F.xxhash64("area"), F.lit(groups)))
+    shared_group = -1 - F.pmod(F.xxhash64("area"), F.lit(max(64, total // CHUNK)))
 
-    def dealt(sets: DataFrame, own: str, other: str, asks: bool) -> DataFrame:
+    def dealt(members: DataFrame, own: str, other: str, asks: bool) -> DataFrame:
         return (
-            sets.select(*columns)
-            .join(areas, "area")
+            members.join(areas, "area")
             .withColumn(own, F.pmod(F.xxhash64("key"), F.col(f"{own}s")))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
-            .select(group.alias("group"), "index_block", "query_block", "key", "shingles", F.lit(asks).alias("asks"))
+            .select(
+                "key",
+                F.when(alone, F.col("area")).otherwise(shared_group).alias("group"),
+                "index_block",
+                "query_block",
+                F.lit(asks).alias("asks"),
+            )
         )
 
-    both = dealt(index, "index_block", "query_block", False).union(
-        dealt(queries, "query_block", "index_block", True).select(
-            "group", "index_block", "query_block", "key", "shingles", "asks"
-        )
+    places = dealt(index, "index_block", "query_block", False).union(dealt(queries, "query_block", "index_block", True))
+    return (
+        sets.select("key", "shingles")
+        .join(places, "key")
+        .groupBy("group", "index_block", "query_block")
+        .applyInArrow(_search_group, "key long, other long")
     )
-    return both.groupBy("group", "index_block", "query_block").applyInArrow(_search_group, "key long, other long")
 
 
 def neighbourhoods(sets: DataFrame) -> DataFrame:
@@ -357,11 +364,19 @@ def link_documents(documents: DataFrame) -> DataFrame:
     """
     named = stored(shingle_sets(documents), "shingle_sets")
     sets = candidate_sets(documents, named)
-    areas = stored(neighbourhoods(sets), "neighbourhoods")
-    members = sets.join(areas, "key")
-    first = stored(search_links(members, members.where("key = area")), "first_links")
-    unreached = members.join(first.select(F.col("other").alias("key")), "key", "left_anti")
-    second = stored(search_links(members, unreached), "second_links")
+    members = stored(neighbourhoods(sets).join(sets.select("key", "n"), "key"), "neighbourhoods")
+    drawn = [F.min_by(F.struct("key", "n"), F.xxhash64("key", F.lit(seed))) for seed in range(FIRST_QUERIES)]
+    leaders = stored(
+        members.groupBy("area")
+        .agg(F.array_distinct(F.array(*drawn)).alias("drawn"))
+        .select("area", F.inline("drawn")),
+        "first_queries",
+    )
+    first = stored(search_links(sets, members, leaders), "first_links")
+    reach = first.groupBy("key").count().join(leaders, "key").groupBy("area").agg(F.max_by("key", "count").alias("key"))
+    reached = first.join(reach, "key", "left_semi").select(F.col("other").alias("key"))
+    unreached = members.join(reached, "key", "left_anti")
+    second = stored(search_links(sets, members, unreached), "second_links")
     roots = components(first.union(second))
     grouped = (
         sets.select("key", "name").join(roots, F.col("key") == F.col("node")).groupBy("name").agg(F.min("root").alias("root"))
