@@ -205,12 +205,10 @@ def encode_documents(documents: DataFrame, vocabulary: str) -> DataFrame:
     read; its pieces, a table of fixed size, go to the tasks.  A null text
     counts as empty, which has no pieces.
     """
-    spark = documents.sparkSession
-    shared = spark.sparkContext.broadcast(PieceCodec(*read_pieces(vocabulary)))
+    codec = PieceCodec(*read_pieces(vocabulary))
     kind = documents.schema["doc_id"].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = shared.value
         for whole in batches:
             for at in range(0, whole.num_rows, 512):
                 batch = whole.slice(at, 512)

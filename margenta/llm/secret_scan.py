@@ -14,7 +14,6 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 from hashlib import sha256
 
 import numpy as np
@@ -277,24 +276,18 @@ class Scanner:
         return best
 
 
-@lru_cache
-def scanner(rules: tuple[Rule, ...] = RULES) -> Scanner:
-    """The compiled rules; each Python worker compiles them once."""
-    return Scanner(rules)
-
-
-def secret_spans(text: str, rules: tuple[Rule, ...] = RULES) -> list[tuple[str, int, int]]:
+def secret_spans(text: str, scanner: Scanner) -> list[tuple[str, int, int]]:
     """Secrets of a text as (kind, start, end) in code points, by start and then by the rules' order."""
     data = text.encode()
-    found = sorted(scanner(rules).matches(data), key=lambda m: (m[1], m[0]))
+    found = sorted(scanner.matches(data), key=lambda m: (m[1], m[0]))
     if len(data) == len(text):
-        return [(rules[i].kind, start, end) for i, start, end in found]
+        return [(scanner.rules[i].kind, start, end) for i, start, end in found]
     points = {at: 0 for _, start, end in found for at in (start, end)}
     before = count = 0
     for at in sorted(points):
         count += len(data[before:at].decode())
         points[at], before = count, at
-    return [(rules[i].kind, points[start], points[end]) for i, start, end in found]
+    return [(scanner.rules[i].kind, points[start], points[end]) for i, start, end in found]
 
 
 def joined(spans: list[tuple[str, int, int]]) -> str:
@@ -307,14 +300,14 @@ def scan_documents(documents: DataFrame) -> DataFrame:
     A null text counts as empty and has no spans; null and repeated doc_ids
     give a row each.
     """
-    base = [r.kind for r in BASE_RULES]
+    base, scanner = [r.kind for r in BASE_RULES], Scanner(RULES)
     kind = documents.schema["doc_id"].dataType.simpleString()
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for text in texts(batch):
-                spans = secret_spans(text)
+                spans = secret_spans(text, scanner)
                 own = [s for s in spans if s[0] in base]
                 counts = [sum(s[0] == k for s in own) for k in base]
                 rows.append((*counts, sha256(joined(own).encode()).hexdigest(), joined(spans)))
@@ -330,10 +323,10 @@ def scan_documents(documents: DataFrame) -> DataFrame:
     )
 
 
-def redacted(text: str) -> str:
+def redacted(text: str, scanner: Scanner) -> str:
     """The text with every secret replaced by its kind in brackets; overlapping secrets become one."""
     parts, done = [], 0
-    spans = secret_spans(text)
+    spans = secret_spans(text, scanner)
     while spans:
         kind, start, end = spans.pop(0)
         while spans and spans[0][1] < end:
@@ -345,11 +338,11 @@ def redacted(text: str) -> str:
 
 def redact_documents(documents: DataFrame) -> DataFrame:
     """The documents, all rows and columns, with secrets replaced and ``n_chars``, where present, counted anew."""
-    schema = documents.schema
+    schema, scanner = documents.schema, Scanner(RULES)
 
     def redact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            clean = [None if t is None else redacted(t) for t in batch.column("text").to_pylist()]
+            clean = [None if t is None else redacted(t, scanner) for t in batch.column("text").to_pylist()]
             columns = dict(zip(batch.schema.names, batch.columns))
             columns["text"] = pa.array(clean, batch.schema.field("text").type)
             if "n_chars" in columns:

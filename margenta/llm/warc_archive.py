@@ -103,13 +103,14 @@ def read_records(file: BinaryIO, chunk: int = 64 << 10) -> Iterator[bytes]:
 
 def train_dictionary(pages: DataFrame) -> bytes:
     """A dictionary from at most SAMPLE_PAGES pages, chosen by a hash of their id; empty if there is too little text."""
+    # Only ids are sorted; the chosen ones, at most SAMPLE_PAGES narrow rows, are safe to broadcast.
+    chosen = pages.where("html IS NOT NULL").select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(SAMPLE_PAGES)
     sample = (
-        pages.where("html IS NOT NULL")
-        .select(F.substring("html", 1, 50_000).alias("start"), F.xxhash64("page_id").alias("place"))
-        .orderBy("place", "start")
-        .limit(SAMPLE_PAGES)
+        pages.join(F.broadcast(chosen.distinct()), "page_id")
+        .select("page_id", F.substring("html", 1, 10_000).alias("start"))
+        .sort("page_id", "start")
     )
-    starts = [r.start.encode() for r in sample.collect()]
+    starts = [r.start.encode() for r in sample.collect() if r.start]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, starts).as_bytes()
     except zstandard.ZstdError:
