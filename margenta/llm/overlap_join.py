@@ -110,7 +110,7 @@ def shared_shingles(documents: DataFrame, buckets: int) -> DataFrame:
     many = 0xFFFF
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for turn, sets in enumerate(_chunks(batches)):
+        for sets in _chunks(batches):
             names = np.array([_names(s)[1] or 0 for s in sets])
             halves = [_half(s) for s in sets]
             owners = np.repeat(np.arange(len(sets)), list(map(len, halves))).astype(np.uint16)
@@ -124,7 +124,7 @@ def shared_shingles(documents: DataFrame, buckets: int) -> DataFrame:
             found, owners = found[starts], np.where(repeated, many, owners[starts]).astype(np.uint16)
             cuts = np.searchsorted(((found >> np.uint64(31)) * np.uint64(buckets)) >> np.uint64(32), np.arange(buckets + 1))
             prints = (found & np.uint64(0xFFFFFFFF)).astype(np.uint32)
-            columns: list[list] = [[turn % buckets], [b""], [b""], [names.tobytes()], [inside.astype(np.int64).tobytes()]]
+            columns: list[list] = [[int(names[0]) % buckets], [b""], [b""], [names.tobytes()], [inside.astype(np.int64).tobytes()]]
             for bucket, (start, end) in enumerate(zip(cuts[:-1], cuts[1:])):
                 if start < end:
                     own = owners[start:end]

@@ -29,7 +29,7 @@ WINDOW, ANCHOR = 100, 32
 _PIECE = 1 << 23
 _PLACE = np.uint64((1 << 24) - 1)
 #: Bytes of text handled at once by a task, and by one shard of a merge.
-_CHUNK, _SHARD = 8 << 20, 1 << 18
+_CHUNK, _SHARD = 8 << 20, 1 << 16
 
 
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -87,7 +87,7 @@ def _anchored(documents: DataFrame, buckets: int) -> DataFrame:
             yield part
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for turn, part in enumerate(chunks(batches)):
+        for part in chunks(batches):
             anchors, rows = [], []
             for doc, data in sorted(part):
                 anchor, name, start, end = stretches(data)
@@ -107,7 +107,7 @@ def _anchored(documents: DataFrame, buckets: int) -> DataFrame:
             some = [i for i, p in enumerate(packed) if p]
             yield pa.RecordBatch.from_pydict(
                 {
-                    "bucket": [*some, turn % buckets],
+                    "bucket": [*some, int(anchor[0] % np.uint64(buckets))],
                     "spans": [*(packed[i] for i in some), b""],
                     "repeats": [*([b""] * len(some)), row[again].tobytes()],
                 }
@@ -140,43 +140,55 @@ def _compare_stretches(table: pa.Table) -> pa.Table:
 
 
 def shard_order(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All suffixes of a shard's texts in order of their first 100 bytes: text, offset, and the byte before each.
+    """All suffixes of a shard's texts in order of at least their first 100 bytes: text, offset, and the byte before each.
 
-    Texts are read as circles closed by a zero byte, so that every suffix has 100 bytes and a byte before it.
+    Texts are read as circles closed by a zero byte, so every suffix has 100
+    bytes and a byte before it.  Ranks by 8 bytes give ranks by 16, and so on.
     """
-    rings = [t + b"\0" for t in texts]
-    lengths = np.fromiter(map(len, rings), np.int64, len(rings))
-    wound = b"".join(r * (WINDOW // len(r) + 2) for r in rings)
-    starts = np.cumsum([0] + [len(r) * (WINDOW // len(r) + 2) for r in rings[:-1]])
-    which = np.repeat(np.arange(len(rings)), lengths)
-    offset = np.arange(len(which)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    data = np.frombuffer(wound, np.uint8)
-    views = np.lib.stride_tricks.sliding_window_view(data, WINDOW)[starts[which] + offset]
-    # Big-endian numbers of eight bytes each compare like the bytes themselves.
-    padded = np.pad(views, ((0, 0), (0, -WINDOW % 8))).view(">u8").astype(np.uint64)
-    order = np.lexsort(padded.T[::-1])
-    before = data[starts[which] + np.where(offset > 0, offset - 1, lengths[which] - 1)]
-    return which[order], offset[order], before[order]
-
-
-def interleaved(transforms: list[np.ndarray], depth: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
-    """Merge transforms: for each of their entries, one transform after the other, its merged place and its block.
-
-    Entries of a block share ``depth`` characters.  Every round moves each
-    entry to where the suffix that is longer by the byte before it belongs.
+    data = np.frombuffer(b"\0".join(texts) + b"\0", np.uint8)
+    lengths = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
+    which = np.repeat(np.arange(len(texts), dtype=np.int32), lengths)
+    begin, size = np.repeat(np.cumsum(lengths) - lengths, lengths), np.repeat(lengths, lengths)
+    offset = np.arange(len(data)) - begin
+    rank, known = data.astype(np.uint64), 1
+    while known < WINDOW:
+        after = begin + (offset + known) % size
+        if known < 8:
+            rank = (rank << np.uint64(8 * known)) | rank[after]
+        else:
+            rank = np.unique(rank, return_inverse=True)[1].astype(np.uint64)
+            rank = (rank << np.uint64(32)) | rank[after]
+        known *= 2
+    order = np.argsort(rank, kind="stable")
+    return which[order], offset[order], data[begin + (offset - 1) % size][order]
+
+
+def interleaved(transforms: list[np.ndarray], depth: int = WINDOW) -> np.ndarray:
+    """Merge transforms: the merged block of each of their entries, one transform after the other.
+
+    Entries of a block share ``depth`` characters, an even number.  Every round
+    moves each entry to where the suffix that is longer by the two bytes before
+    it belongs; entries of one transform never overtake each other, so no
+    suffixes are compared.
     """
-    joined = np.concatenate(transforms)
-    source = np.repeat(np.arange(len(transforms), dtype=np.uint16), list(map(len, transforms)))
-    block = np.zeros(len(joined), np.int32)
-    letters = np.empty_like(joined)
-    for _ in range(depth):
-        letters[np.argsort(source, kind="stable")] = joined
+    before = np.concatenate(transforms)
+    # Where an entry's longer suffix stands in its own transform.
+    longer, start = np.empty(len(before), np.int64), 0
+    for letters in transforms:
+        longer[start + np.argsort(letters, kind="stable")] = np.arange(start, start + len(letters))
+        start += len(letters)
+    before = (before[longer].astype(np.uint16) << np.uint16(8)) | before
+    longer = longer[longer]
+    entries, block = np.arange(len(before)), np.zeros(len(before), np.int32)
+    for _ in range(depth // 2):
+        letters = before[entries]
         order = np.argsort(letters, kind="stable")
-        source, moved, sorted_letters = source[order], block[order], letters[order]
-        new = (sorted_letters[1:] != sorted_letters[:-1]) | (moved[1:] != moved[:-1])
-        block[1:] = np.cumsum(new)
-    places = np.argsort(source, kind="stable")
-    return places, block[places]
+        entries, letters, block = longer[entries[order]], letters[order], block[order]
+        block[1:] = np.cumsum((letters[1:] != letters[:-1]) | (block[1:] != block[:-1]), dtype=np.int32)
+        block[0] = 0
+    found = np.empty_like(block)
+    found[entries] = block
+    return found
 
 
 def _partial_repeats(table: pa.Table) -> pa.Table:
@@ -192,7 +204,7 @@ def _partial_repeats(table: pa.Table) -> pa.Table:
         shards[-1].append(i)
         size += len(text)
     sorted_shards = [shard_order([texts[i] for i in shard]) for shard in shards]
-    _, block = interleaved([before for _, _, before in sorted_shards])
+    block = interleaved([before for _, _, before in sorted_shards])
     which = np.concatenate([np.array(shard)[w] for shard, (w, _, _) in zip(shards, sorted_shards)])
     offset = np.concatenate([o for _, o, _ in sorted_shards])
     inside = offset + WINDOW <= np.fromiter(map(len, texts), np.int64, len(texts))[which]
@@ -249,7 +261,7 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     parts = _with_spans(documents, unclear, "inner").mapInArrow(
         cut, "doc_id long, start int, anchor long, stretch binary"
     )
-    partial = parts.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(max(64, size // (2 << 20)))).alias("group")).applyInArrow(
+    partial = parts.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(max(64, size // (1 << 18)))).alias("group")).applyInArrow(
         _partial_repeats, schema
     )
     return compared.where("anchor IS NULL").drop("anchor").union(stored(partial, "partial_repeats"))
