@@ -144,9 +144,9 @@ def account_profile_latest(lines: DataFrame) -> DataFrame:
 def tier_migration(lines: DataFrame) -> DataFrame:
     """Accounts whose tier changes from one month with lines to their next, with revenue on each side.
 
-    An account's tier in a month is the tier of its most recent line there
-    (latest transaction date, then load time, then line id; ties to the
-    smallest tier, nulls last), found by one aggregate per account and month.
+    An account's tier in a month is the tier of its most recent line there that
+    has one; months without any tier are passed over (latest transaction date, then load time, then line id; ties to the
+    smallest tier), found by one aggregate per account and month.
     The month-to-month comparison is a window over those few rows per account.
     """
     named = lines.where(F.col("parentname").isNotNull() & well_formed())
@@ -154,12 +154,11 @@ def tier_migration(lines: DataFrame) -> DataFrame:
         F.coalesce(-F.unix_date("txn_date"), F.lit(2**31)).alias("_t"),
         (-F.unix_micros("loaded_at")).alias("_l"),
         (-F.col("line_id")).alias("_i"),
-        F.col("customer_tier").isNull().alias("_null"),
         F.col("customer_tier").alias("tier"),
     )
     monthly = named.groupBy("parentname", "period_month").agg(
-        F.min(order).alias("_latest"), sum_money("sales_amt").alias("revenue")
-    ).select("parentname", "period_month", F.col("_latest.tier").alias("tier"), "revenue")
+        F.min(F.when(F.col("customer_tier").isNotNull(), order)).alias("_latest"), sum_money("sales_amt").alias("revenue")
+    ).where("_latest IS NOT NULL").select("parentname", "period_month", F.col("_latest.tier").alias("tier"), "revenue")
     w = Window.partitionBy("parentname").orderBy("period_month")
     paired = monthly.select(
         "parentname",
@@ -240,11 +239,11 @@ FROM r WHERE rk = 1
 
 TIER_MIGRATION_SQL = f"""
 WITH r AS (SELECT parentname, period_month, customer_tier, sales_amt,
-                  row_number() OVER (PARTITION BY parentname, period_month ORDER BY txn_date DESC NULLS LAST,
-                                     loaded_at DESC, line_id DESC, customer_tier ASC NULLS LAST) AS rk
+                  row_number() OVER (PARTITION BY parentname, period_month ORDER BY customer_tier IS NULL, txn_date DESC NULLS LAST,
+                                     loaded_at DESC, line_id DESC, customer_tier ASC) AS rk
            FROM margin_lines WHERE parentname IS NOT NULL AND {sql.WELL_FORMED}),
 m AS (SELECT parentname, period_month, max(customer_tier) FILTER (WHERE rk = 1) AS tier,
-             {sql.money('sum(sales_amt)')} AS revenue FROM r GROUP BY ALL),
+             {sql.money('sum(sales_amt)')} AS revenue FROM r GROUP BY ALL HAVING count(customer_tier) > 0),
 p AS (SELECT parentname, lag(period_month) OVER w AS previous_month, period_month, lag(tier) OVER w AS previous_tier,
              tier, lag(revenue) OVER w AS previous_revenue, revenue
       FROM m WINDOW w AS (PARTITION BY parentname ORDER BY period_month))

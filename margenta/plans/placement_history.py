@@ -156,8 +156,10 @@ def placement_region_spread(lines: DataFrame) -> DataFrame:
 
     Core revenue is summed per account, month and region (a few rows per
     account); the account's main region is the one with the most revenue,
-    ties to the smaller region name with nulls last.
+    ties to the smaller region name with nulls last.  Spellings of a region that
+    differ in case or surrounding spaces are one region.
     """
+    lines = lines.withColumn("price_branch_region", F.initcap(F.trim("price_branch_region")))
     placed = all_month_placements(lines)
     by_region = (
         lines.where(core_line() & F.col("parentname").isNotNull() & well_formed())
@@ -271,7 +273,9 @@ FROM ({_PLACED.replace('$named', 'AND parentname IS NOT NULL')}) GROUP BY parent
 """
 
 PLACEMENT_REGION_SPREAD_SQL = f"""
-WITH p AS ({_PLACED.replace('$named', 'AND parentname IS NOT NULL')}),
+WITH margin_lines AS (SELECT * REPLACE (upper(trim(price_branch_region)[1]) || lower(trim(price_branch_region)[2:]) AS price_branch_region)
+                      FROM main.margin_lines),
+p AS ({_PLACED.replace('$named', 'AND parentname IS NOT NULL')}),
 r AS (SELECT parentname, period_month, price_branch_region, sum(sales_amt) AS rev FROM margin_lines
       WHERE {sql.CORE} AND parentname IS NOT NULL AND {sql.WELL_FORMED} GROUP BY ALL),
 k AS (SELECT *, sum(rev) OVER (PARTITION BY parentname, period_month) AS total,

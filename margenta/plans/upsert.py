@@ -68,7 +68,7 @@ def month_totals(current: DataFrame) -> DataFrame:
 def _exists(spark: SparkSession, path: str) -> bool:
     """Whether a stored dataset exists at ``path``."""
     try:
-        spark.read.format("binaryFile").load(path).limit(1).collect()
+        spark.read.format("binaryFile").load(path).select("path").limit(1).collect()
         return True
     except AnalysisException as error:
         if "PATH_NOT_FOUND" in str(error):
@@ -185,14 +185,20 @@ def merge_loads(spark: SparkSession, root: str, lines: DataFrame, first: dt.date
     return merge_batch(spark, root, batch, f"{first.isoformat()}_{last.isoformat()}")
 
 
+def merged_through(spark: SparkSession, root: str) -> dt.date | None:
+    """The latest load date merged so far."""
+    return max((dt.date.fromisoformat(b.rpartition("_")[2]) for b in merged_batches(spark, root)), default=None)
+
+
 def monthly_totals_upsert(spark: SparkSession, lines: DataFrame, root: str, nightly: int = 3) -> DataFrame:
     """Bring the monthly totals at ``root`` up to date with every load date of ``lines``.
 
-    Load dates already merged are skipped.  The backlog before the last
+    Load dates up to the latest merged one are skipped.  The backlog before the last
     ``nightly`` dates is merged as one batch, then each remaining date on its
     own, as a nightly run would; the totals do not depend on the boundaries.
     """
-    dates = load_dates(lines)
+    through = merged_through(spark, root)
+    dates = [d for d in load_dates(lines) if through is None or d > through]
     if dates:
         backlog, recent = dates[:-nightly] if nightly else dates, dates[-nightly:] if nightly else []
         if backlog:

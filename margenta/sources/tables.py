@@ -7,6 +7,8 @@ else fails the read before a single row is processed.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -70,6 +72,29 @@ def conform(df: DataFrame, declared: StructType, table: str = "table") -> DataFr
     return df.select(*out)
 
 
+def check_files(spark: SparkSession, source: str, declared: StructType) -> None:
+    """Raise :class:`SchemaMismatch` naming files of ``source`` without a declared column, or with another type for it.
+
+    A folder is otherwise read by the schema of one of its files, and columns
+    missing in others become null.  Only footers are read, several at a time.
+    """
+    paths = [r["path"] for r in spark.read.format("binaryFile").load(source).select("path").collect()]
+    problems = []
+    with ThreadPoolExecutor(16) as pool:
+        for path, found in zip(paths, pool.map(lambda p: spark.read.parquet(p), paths)):
+            folders = {part.partition("=")[0] for part in path.split("/") if "=" in part}
+            missing = [f.name for f in declared.fields if f.name not in found.columns and f.name not in folders]
+            if missing:
+                problems.append(f"{path} lacks {', '.join(missing)}")
+                continue
+            try:
+                conform(found, StructType([f for f in declared.fields if f.name in found.columns]), path)
+            except SchemaMismatch as error:
+                problems.append(str(error))
+    if problems:
+        raise SchemaMismatch("; ".join(problems[:20]))
+
+
 def read_table(spark: SparkSession, path: str, declared: StructType, table: str) -> DataFrame:
     return conform(spark.read.parquet(path), declared, table)
 

@@ -11,16 +11,11 @@ available, stops, and returns its final result as a batch DataFrame.
   ``applyInPandasWithState``; an alert fires once, when the running value
   first falls below the threshold, in load order;
 * daily revenue: per transaction date, lines split into on-time and late by
-  their load time.  A day's window closes, by an event-time timeout on the
-  load clock, once its allowed lateness has passed; later arrivals still
-  update the day, but only its late figures.  The load-clock watermark
-  trails the newest load time by the allowed lateness; the source is read in
-  load order, so no line is older than it when it arrives.
+  their own dates, in whatever order they arrive (state: one row per date).
 """
 
 from __future__ import annotations
 
-import datetime as dt
 from decimal import Decimal
 
 import pandas as pd
@@ -29,7 +24,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import (
     BooleanType,
-    DateType,
     DecimalType,
     LongType,
     StringType,
@@ -42,7 +36,8 @@ from margenta.functions import sql_text as sql
 from margenta.functions.measures import LARGE_PLACEMENT_LOSS, MONEY, core_line, line_gp, pct, placement_line, sum_where
 from margenta.functions.months import utc_midnight
 from margenta.session import run_folder, table_path
-from margenta.streaming.sources import last_epoch, latest_rows, line_stream, run_until_caught_up, write_epoch
+from margenta.sources import schema
+from margenta.streaming.sources import last_epoch, line_stream, run_until_caught_up, write_epoch
 
 
 def channel_totals(lines: DataFrame) -> DataFrame:
@@ -77,9 +72,6 @@ ALERT_STATE = StructType(
     [
         StructField("running_cents", LongType()),
         StructField("alerted", BooleanType()),
-        StructField("alert_loaded_at", TimestampType()),
-        StructField("alert_cents", LongType()),
-        StructField("seq", LongType()),
     ]
 )
 ALERT_OUTPUT = StructType(
@@ -89,8 +81,6 @@ ALERT_OUTPUT = StructType(
         StructField("region", StringType()),
         StructField("alert_loaded_at", TimestampType()),
         StructField("net_gp_at_alert", DecimalType(38, 2)),
-        StructField("final_net_gp", DecimalType(38, 2)),
-        StructField("seq", LongType()),
     ]
 )
 
@@ -102,33 +92,20 @@ def _alert_tracker(threshold_cents: int):
         return None if cents is None else Decimal(int(cents)).scaleb(-2)
 
     def track(key, frames, state):
-        if state.exists:
-            running, alerted, alert_at, alert_cents, seq = state.get
-        else:
-            running, alerted, alert_at, alert_cents, seq = 0, False, None, None, 0
+        running, alerted = state.get if state.exists else (0, False)
         batch = pd.concat(list(frames), ignore_index=True).sort_values(["loaded_at", "line_id"], kind="stable")
         path = running + batch["gp_cents"].fillna(0).astype("int64").cumsum().to_numpy()
-        if not alerted:
-            below = (path < -threshold_cents).nonzero()[0]
-            if below.size:
-                first = int(below[0])
-                alerted = True
-                alert_at = pd.Timestamp(batch["loaded_at"].iloc[first]).to_pydatetime()
-                alert_cents = int(path[first])
-        if len(path):
-            running = int(path[-1])
-        seq += 1
-        state.update((running, alerted, alert_at, alert_cents, seq))
-        if alerted:
+        below = (path < -threshold_cents).nonzero()[0]
+        state.update((int(path[-1]) if len(path) else running, alerted or bool(below.size)))
+        if below.size and not alerted:
+            first = int(below[0])
             yield pd.DataFrame(
                 {
                     "period_month": [key[0]],
                     "parentname": [key[1]],
                     "region": [key[2]],
-                    "alert_loaded_at": [alert_at],
-                    "net_gp_at_alert": [money(alert_cents)],
-                    "final_net_gp": [money(running)],
-                    "seq": [seq],
+                    "alert_loaded_at": [pd.Timestamp(batch["loaded_at"].iloc[first]).to_pydatetime()],
+                    "net_gp_at_alert": [money(int(path[first]))],
                 }
             )
 
@@ -136,7 +113,7 @@ def _alert_tracker(threshold_cents: int):
 
 
 def placement_alerts(lines: DataFrame, threshold: int = LARGE_PLACEMENT_LOSS) -> DataFrame:
-    """Alert rows per placement group (works on a stream); the latest row per group is current."""
+    """One row per placement group, emitted when its loss passes the threshold (works on a stream)."""
     placed = lines.where(placement_line()).select(
         "period_month",
         "parentname",
@@ -157,88 +134,30 @@ def streaming_placement_alerts(
     max_files_per_trigger: int | None = None,
     threshold: int = LARGE_PLACEMENT_LOSS,
 ) -> DataFrame:
-    """Alert once per month, account and region when running tool GP falls below -threshold."""
+    """Alert once per month, account and region when running tool GP falls below -threshold.
+
+    The stored stream output holds each alert once.  The group's GP over all
+    lines that have arrived is added when the alerts are read.
+    """
     alerts = placement_alerts(line_stream(spark, source, max_files_per_trigger), threshold)
     writer = alerts.writeStream.outputMode("append").foreachBatch(write_epoch(f"{folder}/output"))
     run_until_caught_up(writer, f"{folder}/checkpoint")
     stored = spark.read.schema(StructType(ALERT_OUTPUT.fields + [StructField("epoch", LongType())])).parquet(
         f"{folder}/output"
     )
-    final = latest_rows(stored, ["period_month", "parentname", "region"])
-    return final.select("period_month", "parentname", "region", "alert_loaded_at", "net_gp_at_alert", "final_net_gp")
-
-
-DAY_STATE = StructType(
-    [
-        StructField("lines", LongType()),
-        StructField("revenue_cents", LongType()),
-        StructField("on_time_cents", LongType()),
-        StructField("late_cents", LongType()),
-        StructField("late_lines", LongType()),
-        StructField("closed", BooleanType()),
-        StructField("seq", LongType()),
-    ]
-)
-DAY_OUTPUT = StructType(
-    [
-        StructField("txn_date", DateType()),
-        StructField("lines", LongType()),
-        StructField("revenue", DecimalType(38, 2)),
-        StructField("on_time_revenue", DecimalType(38, 2)),
-        StructField("late_revenue", DecimalType(38, 2)),
-        StructField("late_lines", LongType()),
-        StructField("closed", BooleanType()),
-        StructField("seq", LongType()),
-    ]
-)
-
-
-def _day_tracker(lateness_days: int):
-    def money(cents):
-        return None if cents is None else Decimal(int(cents)).scaleb(-2)
-
-    def track(key, frames, state):
-        day = key[0]
-        if isinstance(day, pd.Timestamp):
-            day = day.date()
-        if state.exists:
-            lines, revenue, on_time, late, late_lines, closed, seq = state.get
-        else:
-            lines, revenue, on_time, late, late_lines, closed, seq = 0, 0, 0, 0, 0, False, 0
-        if state.hasTimedOut:
-            closed = True
-        else:
-            for batch in frames:
-                cents = batch["cents"].fillna(0).astype("int64")
-                is_late = ~batch["on_time"].astype(bool)
-                lines += len(batch)
-                revenue += int(cents.sum())
-                late += int(cents[is_late].sum())
-                on_time += int(cents[~is_late].sum())
-                late_lines += int(is_late.sum())
-            if not closed:
-                close_at = dt.datetime.combine(day + dt.timedelta(days=lateness_days + 1), dt.time())
-                close_ms = int(close_at.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
-                if close_ms > state.getCurrentWatermarkMs():
-                    state.setTimeoutTimestamp(close_ms)
-                else:
-                    closed = True
-        seq += 1
-        state.update((lines, revenue, on_time, late, late_lines, closed, seq))
-        yield pd.DataFrame(
-            {
-                "txn_date": [day],
-                "lines": [lines],
-                "revenue": [money(revenue)],
-                "on_time_revenue": [money(on_time)],
-                "late_revenue": [money(late)],
-                "late_lines": [late_lines],
-                "closed": [closed],
-                "seq": [seq],
-            }
-        )
-
-    return track
+    group = ["period_month", "parentname", "price_branch_region"]
+    totals = (
+        spark.read.schema(schema.MARGIN_LINES).parquet(source)
+        .where(placement_line())
+        .groupBy(*[F.col(c).alias(f"_{c}") for c in group])
+        .agg(F.coalesce(F.sum(line_gp()), F.lit(0)).cast(MONEY).alias("final_net_gp"))
+    )
+    same = (
+        F.col("period_month").eqNullSafe(F.col("_period_month"))
+        & F.col("parentname").eqNullSafe(F.col("_parentname"))
+        & F.col("region").eqNullSafe(F.col("_price_branch_region"))
+    )
+    return stored.join(totals, same).select(*ALERT_OUTPUT.fieldNames(), "final_net_gp")
 
 
 def on_time(lateness_days: int) -> F.Column:
@@ -248,19 +167,23 @@ def on_time(lateness_days: int) -> F.Column:
 
 
 def daily_revenue(lines: DataFrame, lateness_days: int = 3) -> DataFrame:
-    """Snapshot rows per transaction date (works on a stream); the latest per date is current."""
-    dated = (
+    """Revenue per transaction date, on-time and late apart (works on a stream or a table).
+
+    Whether a line is late follows from its own dates, so lines count the same
+    in whatever order they arrive, and none is dropped.
+    """
+    timely = on_time(lateness_days)
+    amount = F.coalesce("sales_amt", F.lit(0))
+    return (
         lines.where(F.col("txn_date").isNotNull())
-        .select(
-            "txn_date",
-            "loaded_at",
-            on_time(lateness_days).alias("on_time"),
-            (F.col("sales_amt") * 100).cast(LongType()).alias("cents"),
+        .groupBy("txn_date")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.sum(amount).cast(MONEY).alias("revenue"),
+            F.sum(F.when(timely, amount).otherwise(0)).cast(MONEY).alias("on_time_revenue"),
+            F.sum(F.when(timely, 0).otherwise(amount)).cast(MONEY).alias("late_revenue"),
+            F.count(F.when(~timely, 1)).alias("late_lines"),
         )
-        .withWatermark("loaded_at", f"{lateness_days} days")
-    )
-    return dated.groupBy("txn_date").applyInPandasWithState(
-        _day_tracker(lateness_days), DAY_OUTPUT, DAY_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
 
 
@@ -271,15 +194,14 @@ def streaming_daily_revenue(
     max_files_per_trigger: int | None = None,
     lateness_days: int = 3,
 ) -> DataFrame:
-    """Daily revenue by transaction date, late arrivals counted apart from on-time ones."""
-    snapshots = daily_revenue(line_stream(spark, source, max_files_per_trigger), lateness_days)
-    writer = snapshots.writeStream.outputMode("append").foreachBatch(write_epoch(f"{folder}/output"))
+    """Daily revenue by transaction date, late arrivals counted apart from on-time ones.
+
+    The stream keeps one row of sums per date.
+    """
+    totals = daily_revenue(line_stream(spark, source, max_files_per_trigger), lateness_days)
+    writer = totals.writeStream.outputMode("complete").foreachBatch(write_epoch(f"{folder}/output"))
     run_until_caught_up(writer, f"{folder}/checkpoint")
-    stored = spark.read.schema(StructType(DAY_OUTPUT.fields + [StructField("epoch", LongType())])).parquet(
-        f"{folder}/output"
-    )
-    final = latest_rows(stored, ["txn_date"])
-    return final.select("txn_date", "lines", "revenue", "on_time_revenue", "late_revenue", "late_lines")
+    return last_epoch(spark.read.parquet(f"{folder}/output")).drop("epoch")
 
 
 def streaming_channel_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from lines import make_lines
+from margenta.plans.customers import tier_migration
 from margenta.plans.quality import ConflictingVersions, current_lines, current_lines_job, load_margin_lines, quarantine_lines
+from margenta.plans.upsert import merged_batches, monthly_totals_upsert
 from margenta.sources.periods import ControlTableError, control_periods
 from margenta.sources.tables import SchemaMismatch, read_lines
 
@@ -88,3 +90,29 @@ def test_a_line_copied_many_times_counts_once(spark):
     lines = make_lines(spark, copies + [dict(line_id=8, sales_amt=1)])
     got = {r.line_id: r._versions for r in current_lines(lines.repartition(8)).collect()}
     assert got == {7: 1, 8: 1}
+
+
+def test_load_checks_every_file(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    lines = read_lines(spark, sf001).limit(20)
+    lines.coalesce(1).write.parquet(f"{folder}/delivered")
+    lines.drop("cogs_amt").coalesce(1).write.mode("append").parquet(f"{folder}/delivered")
+    with pytest.raises(SchemaMismatch, match="lacks cogs_amt"):
+        load_margin_lines(spark, f"{folder}/delivered", f"{folder}/table")
+    assert not os.path.exists(f"{folder}/table")
+
+
+def test_second_upsert_merges_only_new_load_dates(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = [dict(line_id=d, sales_amt=10, loaded_at=dt.datetime(2026, 3, d)) for d in range(1, 8)]
+    monthly_totals_upsert(spark, make_lines(spark, rows[:6]), root)
+    before = merged_batches(spark, root)
+    totals = monthly_totals_upsert(spark, make_lines(spark, rows), root)
+    assert merged_batches(spark, root) - before == {"2026-03-07_2026-03-07"}
+    assert [r.line_count for r in totals.collect()] == [7]
+
+
+def test_missing_tiers_are_no_tier_change(spark):
+    rows = [dict(line_id=i, period_month=f"2026-0{i}", customer_tier=t) for i, t in enumerate(["A", None, "A", "B"], 1)]
+    changes = tier_migration(make_lines(spark, rows)).collect()
+    assert [(r.previous_month, r.period_month, r.previous_tier, r.tier) for r in changes] == [("2026-03", "2026-04", "A", "B")]

@@ -56,7 +56,32 @@ def test_stream_with_restart_matches_exact_totals(spark, sf001, deliveries, name
     assert problem == "", problem
 
 
-@pytest.mark.parametrize("factory", [lambda: jobs._alert_tracker(50000), lambda: jobs._day_tracker(3)])
+def test_days_count_every_line_when_the_newest_file_arrives_first(spark, sf001, deliveries):
+    folder, count = deliveries
+    inbox = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    job, statement = CASES["days"]
+    for i in reversed(range(count)):
+        source = f"{folder}/staging/{i:03d}"
+        for name in os.listdir(source):
+            if name.endswith(".parquet"):
+                os.link(f"{source}/{name}", f"{inbox}/{i:03d}-{name}")
+        if i in (count - 1, 0):
+            result = job(spark, inbox, out, max_files_per_trigger=1)
+            result.collect()
+    assert oracle.diff(oracle.rows_of_spark(result), oracle.rows_of_duck(oracle.duck(sf001), statement)) == ""
+
+
+def test_stored_alerts_hold_each_alert_once(spark, deliveries):
+    folder, count = deliveries
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    inbox = _arrive(folder, count)
+    alerts = jobs.streaming_placement_alerts(spark, inbox, out, max_files_per_trigger=1).count()
+    stored = spark.read.parquet(f"{out}/output")
+    assert stored.count() == stored.select("period_month", "parentname", "region").distinct().count() == alerts > 0
+
+
+@pytest.mark.parametrize("factory", [lambda: jobs._alert_tracker(50000)])
 def test_stateful_functions_ship_without_the_package(factory, tmp_path):
     """Executors need not have this package installed to run the stateful functions."""
     import subprocess
