@@ -307,7 +307,10 @@ def neighbourhoods(sets: DataFrame) -> DataFrame:
         probes.join(common, "shingle", "left")
         .withColumn("place", place)
         .where("place <= first AND leader IS NOT NULL")
-        .select("key", "leader")
+        .groupBy("key")
+        .agg(F.collect_set("leader").alias("leaders"))
+        # A set and all its leaders belong together: tied to the smallest leader, most links of a large group are equal.
+        .select(F.explode(F.array_append("leaders", F.col("key"))).alias("key"), F.array_min("leaders").alias("leader"))
         .distinct()
     )
     return components(links).select(F.col("node").alias("key"), F.col("root").alias("area"))
