@@ -164,12 +164,13 @@ def shard_order(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def interleaved(transforms: list[np.ndarray], depth: int = WINDOW) -> np.ndarray:
-    """Merge transforms: the merged block of each of their entries, one transform after the other.
+    """Merge transforms: the merged block of each of their entries, one transform after the other; -1 for one alone.
 
     Entries of a block share ``depth`` characters, an even number.  Every round
     moves each entry to where the suffix that is longer by the two bytes before
     it belongs; entries of one transform never overtake each other, so no
-    suffixes are compared.
+    suffixes are compared.  A suffix alone in its block leaves the merge, as all
+    longer ones that end in it are alone too.
     """
     before = np.concatenate(transforms)
     # Where an entry's longer suffix stands in its own transform.
@@ -184,9 +185,13 @@ def interleaved(transforms: list[np.ndarray], depth: int = WINDOW) -> np.ndarray
         letters = before[entries]
         order = np.argsort(letters, kind="stable")
         entries, letters, block = longer[entries[order]], letters[order], block[order]
-        block[1:] = np.cumsum((letters[1:] != letters[:-1]) | (block[1:] != block[:-1]), dtype=np.int32)
-        block[0] = 0
-    found = np.empty_like(block)
+        starts = np.ones(len(entries) + 1, bool)
+        starts[1:-1] = (letters[1:] != letters[:-1]) | (block[1:] != block[:-1])
+        together = ~(starts[:-1] & starts[1:])
+        entries, block = entries[together], np.cumsum(starts[:-1], dtype=np.int32)[together]
+        if not len(entries):
+            break
+    found = np.full(len(before), -1, np.int32)
     found[entries] = block
     return found
 
@@ -207,7 +212,7 @@ def _partial_repeats(table: pa.Table) -> pa.Table:
     block = interleaved([before for _, _, before in sorted_shards])
     which = np.concatenate([np.array(shard)[w] for shard, (w, _, _) in zip(shards, sorted_shards)])
     offset = np.concatenate([o for _, o, _ in sorted_shards])
-    inside = offset + WINDOW <= np.fromiter(map(len, texts), np.int64, len(texts))[which]
+    inside = (block >= 0) & (offset + WINDOW <= np.fromiter(map(len, texts), np.int64, len(texts))[which])
     which, offset, block = which[inside], offset[inside], block[inside]
     place = starts[which] + offset
     order = np.lexsort((place, docs[which], block))
