@@ -105,7 +105,7 @@ def shared_shingles(documents: DataFrame, buckets: int) -> DataFrame:
     """Per set (by the first half of its name) at least as many as its lower-half shingles that occur in another document.
 
     Each task sends a shingle once, however many of its documents hold it.
-    Shingles are compared by 32 bits inside a bucket, which can only raise the counts.
+    Shingles are compared by 24 bits inside a bucket, which can only raise the counts.
     """
     many = 0xFFFF
 
@@ -123,7 +123,7 @@ def shared_shingles(documents: DataFrame, buckets: int) -> DataFrame:
             inside = np.bincount(owners[np.repeat(repeated, np.diff(np.append(starts, len(found))))], minlength=len(sets))
             found, owners = found[starts], np.where(repeated, many, owners[starts]).astype(np.uint16)
             cuts = np.searchsorted(((found >> np.uint64(31)) * np.uint64(buckets)) >> np.uint64(32), np.arange(buckets + 1))
-            prints = (found & np.uint64(0xFFFFFFFF)).astype(np.uint32)
+            prints = found.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :3]
             columns: list[list] = [[int(names[0]) % buckets], [b""], [b""], [names.tobytes()], [inside.astype(np.int64).tobytes()]]
             for bucket, (start, end) in enumerate(zip(cuts[:-1], cuts[1:])):
                 if start < end:
@@ -142,7 +142,9 @@ def shared_shingles(documents: DataFrame, buckets: int) -> DataFrame:
         offset = 0
         for p, o, n, i in zip(*joined.values()):
             own = np.frombuffer(o, np.uint16).astype(np.int64)
-            prints.append(np.frombuffer(p, np.uint32))
+            wide = np.zeros((len(p) // 3, 4), np.uint8)
+            wide[:, :3] = np.frombuffer(p, np.uint8).reshape(-1, 3)
+            prints.append(wide.view("<u4")[:, 0])
             owners.append(np.where(own == many, -1, own + offset))
             names.append(np.frombuffer(n, np.int64))
             totals.append(np.frombuffer(i, np.int64) if i else np.zeros(len(names[-1]), np.int64))
@@ -279,7 +281,8 @@ def neighbourhoods(sets: DataFrame) -> DataFrame:
 
     Linked sets have in common one of the first n/4 + 1 shingles in any order
     of all shingles.  The order here puts the lower half of the hash range
-    first, rare ones before common ones.
+    first, rare ones before common ones.  Shingles of a single set, the rarest,
+    are counted but not sent along: they lead to no other set.
     """
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -290,23 +293,23 @@ def neighbourhoods(sets: DataFrame) -> DataFrame:
                 half = len(_half(found))
                 probes = found[: max(first, half)].view(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(probes), key)), pa.array(probes), pa.array(np.full(len(probes), first))],
-                    names=["key", "shingle", "first"],
+                    [pa.array(np.full(len(probes), key)), pa.array(probes), pa.array(np.full(len(probes), first - half))],
+                    names=["key", "shingle", "beyond"],
                 )
 
-    probes = sets.select("key", "shingles").mapInArrow(probe, "key long, shingle long, first long")
+    probes = sets.select("key", "shingles").mapInArrow(probe, "key long, shingle long, beyond long")
     common = stored(
         probes.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("key").alias("leader")).where("holders > 1"),
         "common_shingles",
     )
     upper = F.col("shingle") < 0
-    place = F.row_number().over(
-        Window.partitionBy("key").orderBy(upper, F.when(~upper, F.coalesce("holders", F.lit(1))), "shingle")
-    )
+    of_set = Window.partitionBy("key")
     links = (
-        probes.join(common, "shingle", "left")
-        .withColumn("place", place)
-        .where("place <= first AND leader IS NOT NULL")
+        probes.join(common, "shingle")
+        .withColumn("place", F.row_number().over(of_set.orderBy(upper, F.when(~upper, F.col("holders")), "shingle")))
+        .withColumn("common_lower", F.count_if(~upper).over(of_set))
+        # The set's own lower shingles come before all others: half - common_lower + place <= first.
+        .where("place <= beyond + common_lower")
         .groupBy("key")
         .agg(F.collect_set("leader").alias("leaders"))
         # A set and all its leaders belong together: tied to the smallest leader, most links of a large group are equal.
