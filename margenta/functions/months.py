@@ -9,6 +9,7 @@ which months happen to have lines.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -44,6 +45,17 @@ def month_cutoff(as_of: dt.date | str | None, months: int) -> str:
     return f"{index // 12:04d}-{index % 12 + 1:02d}"
 
 
+def months_before(months: list[str], count: int, c: str = "period_month") -> Column:
+    """Lines from ``count`` months before the first of ``months`` up to before the last; malformed months are ignored.
+
+    A literal range of month texts, so it reaches the Parquet scan.
+    """
+    known = sorted(m for m in months if re.match(MONTH_PATTERN, m))
+    if not known:
+        return F.lit(False)
+    return (F.col(c) >= month_cutoff(f"{known[0]}-01", count)) & (F.col(c) < known[-1])
+
+
 def month_cutoff_col(as_of: Column, months: Column) -> Column:
     """Column form of :func:`month_cutoff` for per-row dates and look-backs."""
     return F.date_format(F.add_months(F.trunc(as_of, "MM"), -months), "yyyy-MM")

@@ -23,7 +23,7 @@ from margenta.functions.measures import (
     sum_money,
     tfa_line,
 )
-from margenta.functions.months import month_index
+from margenta.functions.months import month_index, months_before
 from margenta.operators.totals import period_days
 from margenta.sources.periods import Periods, with_labels
 
@@ -112,7 +112,8 @@ def tool_detail(
         .where(F.col("_rank") <= top_n)
         .drop("_rank")
     )
-    largest = _mark_new_accounts(lines, largest, lookback_months)
+    earlier = lines.where(months_before(periods.months(), lookback_months))
+    largest = _mark_new_accounts(earlier, largest, lookback_months)
     largest = largest.select(
         "period_month",
         F.col("parentname").alias("customer"),

@@ -223,6 +223,16 @@ def _ranked(rows: DataFrame, tuple_keys: list[str], order: list[Column], cap: in
     return rows.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= cap)
 
 
+def _lines_of_asked_months(lines: DataFrame, asked: DataFrame) -> DataFrame:
+    """Lines of the months in ``asked``, by a literal filter that prunes the scan.
+
+    Only asked months that have lines reach the driver, so never more than the table has months.
+    """
+    present = lines.select(F.col("period_month").alias("_month")).distinct()
+    months = asked.select("_month").distinct().join(present, "_month").collect()
+    return lines.where(F.col("period_month").isin([r["_month"] for r in months]))
+
+
 def top_customers_requests(lines: DataFrame, requests: DataFrame, current_period: str | None) -> DataFrame:
     """Every top-customers request answered with its own month, filters and limit.
 
@@ -246,9 +256,8 @@ def top_customers_requests(lines: DataFrame, requests: DataFrame, current_period
         F.col("_channel").isNotNull().alias("_has_channel"),
         F.coalesce("_channel", F.lit("")).alias("_channel_key"),
     ).distinct()
-    months = wanted.select(F.col("_month").alias("period_month")).distinct()
     groups = (
-        lines.join(months, "period_month", "left_semi")
+        _lines_of_asked_months(lines, asked)
         .where(core_line())
         .groupBy("period_month", *ACCOUNT_KEYS)
         .agg(
@@ -327,9 +336,8 @@ def product_performance_requests(lines: DataFrame, requests: DataFrame, current_
         _given(F.col("product_search")).alias("_search"),
         _clamped(F.col("row_limit"), 1, 50, 20).alias("_limit"),
     )
-    months = asked.select(F.col("_month").alias("period_month")).distinct()
     groups = (
-        lines.join(months, "period_month", "left_semi")
+        _lines_of_asked_months(lines, asked)
         .where(core_line() & (F.col("sales_amt") > 0))
         .groupBy("period_month", *PRODUCT_KEYS)
         .agg(

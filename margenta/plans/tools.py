@@ -69,8 +69,8 @@ def tfa_conversion_status(
 
     Placements are grouped by account and region; revenue is the account's
     core revenue over all regions, so an account placed in two regions gets
-    two rows with the same revenue.  Only placed accounts are aggregated: the
-    lines are semi-joined to the placement accounts first.
+    two rows with the same revenue.  Lines are summed per account before the
+    join, so the largest account costs one row a task.
     """
     placed = large_placements(
         lines,
@@ -83,7 +83,6 @@ def tfa_conversion_status(
     is_prior = F.col("period_month") == F.lit(periods.comparison)
     accounts = (
         lines.where(periods.in_periods() & core)
-        .join(placed.select("parentname").where(F.col("parentname").isNotNull()).distinct(), "parentname", "left_semi")
         .groupBy("parentname")
         .agg(
             sum_only(is_current, "sales_amt").alias("cur_revenue"),
