@@ -7,7 +7,9 @@ Where an anchor has different stretches, their partial repeats are found in a
 suffix order.  Each shard of stretches is sorted on its own; the shards' orders
 are then merged without sorting again, by refining how their transforms
 interleave, one character deeper in every round.  After 100 rounds, suffixes
-that are still together share 100 bytes.
+that are still together share 100 bytes.  An anchor with very many different
+stretches is merged in pieces of bounded size; the earliest of equal windows
+is then found across its pieces by their hashes.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from hashlib import sha256
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from margenta.llm.common import read_table, stored
@@ -30,6 +32,10 @@ _PIECE = 1 << 23
 _PLACE = np.uint64((1 << 24) - 1)
 #: Bytes of text handled at once by a task, and by one shard of a merge.
 _CHUNK, _SHARD = 8 << 20, 1 << 16
+#: An anchor with more bytes of different stretches than this is merged in pieces of about this size.
+_MOST = 1 << 20
+#: So many different stretches of an anchor are compared as a whole per chunk; the others only by their parts.
+_WHOLE = 64
 
 
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -70,7 +76,10 @@ _SPAN = np.dtype([("name", np.uint64), ("doc", np.int64), ("start", np.int32), (
 
 
 def _anchored(documents: DataFrame, buckets: int) -> DataFrame:
-    """Stretches dealt by anchor: equal ones of a task only once, the others as repeats found already."""
+    """Stretches dealt by anchor: equal ones of a task only once, the others as repeats found already.
+
+    ``unclear`` holds stretches known to differ from others of their anchor, with the anchor's number as ``name``.
+    """
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[int, bytes]]]:
         part, size = [], 0
@@ -100,6 +109,13 @@ def _anchored(documents: DataFrame, buckets: int) -> DataFrame:
             _, first = np.unique(row["name"], return_index=True)
             again = np.ones(len(row), bool)
             again[first] = False
+            # An anchor's stretches beyond the first few skip the comparison, so that no bucket grows with a common passage.
+            first = first[np.argsort(anchor[first], kind="stable")]
+            begin = np.flatnonzero(np.append(True, anchor[first][1:] != anchor[first][:-1]))
+            beyond = np.arange(len(first)) - np.repeat(begin, np.diff(np.append(begin, len(first)))) >= _WHOLE
+            loose, first = first[beyond], first[~beyond]
+            unclear = row[loose]
+            unclear["name"] = ((anchor[loose] >> np.uint64(32)) % np.uint64(buckets) << np.uint64(32)) | unclear["anchor"]
             bucket = (anchor[first] >> np.uint64(32)) % np.uint64(buckets)
             order = np.argsort(bucket, kind="stable")
             cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
@@ -107,28 +123,33 @@ def _anchored(documents: DataFrame, buckets: int) -> DataFrame:
             some = [i for i, p in enumerate(packed) if p]
             yield pa.RecordBatch.from_pydict(
                 {
-                    "bucket": [*some, int(anchor[0] % np.uint64(buckets))],
+                    "bucket": [*some, int(row["name"].sum() % np.uint64(buckets))],
                     "spans": [*(packed[i] for i in some), b""],
                     "repeats": [*([b""] * len(some)), row[again].tobytes()],
+                    "unclear": [*([b""] * len(some)), unclear.tobytes()],
                 }
             )
 
-    return documents.select("doc_id", "text").mapInArrow(send, "bucket long, spans binary, repeats binary")
+    return documents.select("doc_id", "text").mapInArrow(
+        send, "bucket long, spans binary, repeats binary, unclear binary"
+    )
 
 
 def _compare_stretches(table: pa.Table) -> pa.Table:
     """Whole repeats, and the first of each different stretch where an anchor has several (``anchor`` not null)."""
     spans = np.frombuffer(b"".join(table["spans"].to_pylist()), _SPAN)
     known = np.frombuffer(b"".join(table["repeats"].to_pylist()), _SPAN)
+    loose = np.frombuffer(b"".join(table["unclear"].to_pylist()), _SPAN)
     spans = spans[np.lexsort((spans["start"], spans["doc"], spans["name"], spans["anchor"]))]
     new_anchor = np.append(True, spans["anchor"][1:] != spans["anchor"][:-1])[: len(spans)]
     first = new_anchor | np.append(True, spans["name"][1:] != spans["name"][:-1])[: len(spans)]
     different = np.bincount(np.cumsum(new_anchor)[first], minlength=1) > 1
     unclear = first & different[np.cumsum(new_anchor)] if len(spans) else first
     repeats = np.concatenate([known, spans[~first]])
-    rows = np.concatenate([repeats, spans[unclear]])
+    rows = np.concatenate([repeats, loose, spans[unclear]])
     bucket = table["bucket"][0].as_py()
     anchor = (bucket << 32) | rows["anchor"].astype(np.int64)
+    anchor[len(repeats) : len(repeats) + len(loose)] = loose["name"]
     return pa.table(
         {
             "doc_id": rows["doc"],
@@ -197,7 +218,12 @@ def interleaved(transforms: list[np.ndarray], depth: int = WINDOW) -> np.ndarray
 
 
 def _partial_repeats(table: pa.Table) -> pa.Table:
-    """Parts of a group's stretches that occur in an earlier one."""
+    """Parts of a group's stretches that occur in an earlier one.
+
+    In a piece of an anchor, also the first of each different window, with its
+    hash as ``window``: another piece may hold an earlier one.
+    """
+    split = table["piece"][0].as_py() >= 0
     table = table.sort_by([("doc_id", "ascending"), ("start", "ascending")])
     texts = table["stretch"].to_pylist()
     docs, starts = table["doc_id"].to_numpy(), table["start"].to_numpy()
@@ -212,21 +238,33 @@ def _partial_repeats(table: pa.Table) -> pa.Table:
     block = interleaved([before for _, _, before in sorted_shards])
     which = np.concatenate([np.array(shard)[w] for shard, (w, _, _) in zip(shards, sorted_shards)])
     offset = np.concatenate([o for _, o, _ in sorted_shards])
-    inside = (block >= 0) & (offset + WINDOW <= np.fromiter(map(len, texts), np.int64, len(texts))[which])
+    inside = offset + WINDOW <= np.fromiter(map(len, texts), np.int64, len(texts))[which]
     which, offset, block = which[inside], offset[inside], block[inside]
     place = starts[which] + offset
     order = np.lexsort((place, docs[which], block))
+    alone, order = np.split(order, [np.count_nonzero(block < 0)])
     new = np.append(True, block[order][1:] != block[order][:-1])[: len(order)]
     first = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
     # A window can lie in several stretches of its own text: that is no repeat.
     hits = order[(docs[which[order]] != docs[which[first]]) | (place[order] != place[first])]
     hits = hits[np.lexsort((offset[hits], which[hits]))]
     w, o = which[hits], offset[hits]
-    new = np.append(True, (w[1:] != w[:-1]) | (o[1:] != o[:-1] + 1))[: len(hits)]
-    runs = np.flatnonzero(new)
+    starting = np.append(True, (w[1:] != w[:-1]) | (o[1:] != o[:-1] + 1))[: len(hits)]
+    runs = np.flatnonzero(starting)
     length = np.diff(np.append(runs, len(hits))) + WINDOW - 1
+    firsts = np.concatenate([alone, order[new]]) if split else alone[:0]
+    windows = [xxhash.xxh3_64_intdigest(texts[i][j : j + WINDOW]) for i, j in zip(which[firsts].tolist(), offset[firsts].tolist())]
+    rows = np.concatenate([hits[runs], firsts])
     return pa.table(
-        {"doc_id": docs[w[runs]], "start": (starts[w[runs]] + o[runs]).astype(np.int32), "length": length.astype(np.int32)}
+        {
+            "doc_id": docs[which[rows]],
+            "start": place[rows].astype(np.int32),
+            "length": np.append(length, np.full(len(firsts), WINDOW)).astype(np.int32),
+            "window": pa.array(
+                np.append(np.zeros(len(runs), np.uint64), np.array(windows, np.uint64)).view(np.int64),
+                mask=np.arange(len(rows)) < len(runs),
+            ),
+        }
     )
 
 
@@ -262,14 +300,39 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
                 )
 
     unclear = compared.where("anchor IS NOT NULL")
+    sizes = unclear.groupBy("anchor").agg(F.sum("length").alias("size"))
+    large = stored(sizes.where(F.col("size") > _MOST).select("anchor", F.ceil(F.col("size") / _MOST).alias("pieces")), "anchors")
     size = unclear.agg(F.sum("length")).first()[0] or 0
     parts = _with_spans(documents, unclear, "inner").mapInArrow(
         cut, "doc_id long, start int, anchor long, stretch binary"
     )
-    partial = parts.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(max(64, size // (1 << 18)))).alias("group")).applyInArrow(
-        _partial_repeats, schema
+    # At most one anchor in _MOST bytes of stretches is large: safe to broadcast.
+    pieces = F.col("pieces")
+    partial = stored(
+        parts.join(F.broadcast(large), "anchor", "left")
+        .withColumn("piece", F.coalesce(F.pmod(F.xxhash64("doc_id", "start"), pieces), F.lit(-1)))
+        .withColumn(
+            "group",
+            F.when(pieces.isNull(), F.pmod(F.xxhash64("anchor"), F.lit(max(64, size // (1 << 18))))).otherwise(F.col("anchor")),
+        )
+        .select("group", "piece", "doc_id", "start", "stretch")
+        .groupBy("group", "piece")
+        .applyInArrow(_partial_repeats, f"{schema}, window long"),
+        "partial_repeats",
+    )
+    # A window has at most one row per piece of its anchor here.
+    place = F.struct("doc_id", "start")
+    later = (
+        partial.where("window IS NOT NULL")
+        .withColumn("earliest", F.min(place).over(Window.partitionBy("window")))
+        .where(place > F.col("earliest"))
+    )
+    return (
+        compared.where("anchor IS NULL")
+        .drop("anchor")
+        .union(partial.where("window IS NULL").drop("window"))
+        .union(later.select("doc_id", "start", "length"))
     )
-    return compared.where("anchor IS NULL").drop("anchor").union(stored(partial, "partial_repeats"))
 
 
 def remove_repeats(documents: DataFrame) -> DataFrame:

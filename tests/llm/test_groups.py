@@ -78,10 +78,8 @@ def test_search_finds_sets_with_long_and_short_lists():
         assert lists.search(query).tolist() == want
 
 
-def test_removed_repeats_equal_brute_force(spark):
-    draw = random.Random(6)
-    parts = ["".join(draw.choices("abcdé ", k=draw.randint(60, 260))) for _ in range(8)]
-    texts = [None, "", "x" * 350, "short"] + ["".join(draw.choices(parts, k=draw.randint(1, 4))) for _ in range(25)]
+def without_repeats(texts):
+    """n_bytes, n_removed, n_spans and kept_sha256 of each text, by looking up every window of 100 bytes."""
     seen, want = set(), []
     for text in texts:
         data = (text or "").encode()
@@ -92,8 +90,32 @@ def test_removed_repeats_equal_brute_force(spark):
         runs = int((np.diff(np.append(0, gone.astype(int))) == 1).sum())
         kept = bytes(b for b, g in zip(data, gone) if not g)
         want.append((len(data), int(gone.sum()), runs, hashlib.sha256(kept).hexdigest()))
+    return want
+
+
+def test_removed_repeats_equal_brute_force(spark):
+    draw = random.Random(6)
+    parts = ["".join(draw.choices("abcdé ", k=draw.randint(60, 260))) for _ in range(8)]
+    texts = [None, "", "x" * 350, "short"] + ["".join(draw.choices(parts, k=draw.randint(1, 4))) for _ in range(25)]
+    rows = repeated_bytes.remove_repeats(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [tuple(r)[1:] for r in rows] == without_repeats(texts)
+
+
+def test_common_passage_is_merged_in_bounded_pieces(spark, monkeypatch):
+    draw = random.Random(10)
+    passage = "".join(draw.choices("abcdefgh ", k=300))
+    starts, ends = (["".join(draw.choices("abcdefgh ", k=80)) for _ in range(600)] for _ in range(2))
+    texts = [a + passage + b for a, b in zip(starts, ends)] + [draw.choice(starts) + passage[:60] for _ in range(50)]
+    merge, most = repeated_bytes._partial_repeats, 8192
+
+    def bounded(table):
+        assert sum(map(len, table["stretch"].to_pylist())) < 3 * most
+        return merge(table)
+
+    monkeypatch.setattr(repeated_bytes, "_MOST", most, raising=False)
+    monkeypatch.setattr(repeated_bytes, "_partial_repeats", bounded)
     rows = repeated_bytes.remove_repeats(documents(spark, texts)).orderBy("doc_id").collect()
-    assert [tuple(r)[1:] for r in rows] == want
+    assert [tuple(r)[1:] for r in rows] == without_repeats(texts)
 
 
 def test_near_vectors_equal_brute_force(spark):
