@@ -272,7 +272,7 @@ def _with_spans(documents: DataFrame, spans: DataFrame, how: str) -> DataFrame:
     """Documents with the packed (start, length, anchor) of their spans."""
     fields = [c for c in ("start", "length", "anchor") if c in spans.columns]
     listed = spans.groupBy("doc_id").agg(F.collect_list(F.struct(*fields)).alias("spans"))
-    return documents.select("doc_id", "text").join(listed, "doc_id", how)
+    return documents.join(listed, "doc_id", how)
 
 
 def repeated_spans(documents: DataFrame) -> DataFrame:
@@ -335,14 +335,30 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     )
 
 
+def _in_order(documents: DataFrame) -> DataFrame:
+    """Rows with their own id as ``own_id``, and as ``doc_id`` a number that is unique and in order.
+
+    Ids that are unique already serve as they are.  Otherwise rows are sorted
+    by id, those without one last, and rows of one id by their text's hash.
+    """
+    rows = documents.select("doc_id", "text")
+    if rows.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty():
+        return rows.withColumn("own_id", F.col("doc_id"))
+    # Equal rows are told apart by where they were read, so that many of them can be dealt to several tasks.
+    ordered = rows.withColumn("row", F.monotonically_increasing_id()).orderBy(
+        F.col("doc_id").asc_nulls_last(), F.xxhash64("text"), "row"
+    )
+    numbered = ordered.select(F.monotonically_increasing_id().alias("place"), "doc_id", "text")
+    return stored(numbered, "ordered_documents").select(F.col("place").alias("doc_id"), "text", F.col("doc_id").alias("own_id"))
+
+
 def remove_repeats(documents: DataFrame) -> DataFrame:
     """Per document row: doc_id, n_bytes, n_removed, n_spans and kept_sha256, the digest of the bytes that stay.
 
-    A null text counts as empty.  Order is by doc_id; rows without one, and
-    rows that share theirs, are left whole and not compared.
+    A null text counts as empty.  Order is by doc_id, rows without one last;
+    rows that share theirs are in the order of their text's hash.
     """
-    repeated = stored(documents.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated_ids")
-    single = documents.where("doc_id IS NOT NULL").join(repeated, "doc_id", "left_anti").select("doc_id", "text")
+    ordered = _in_order(documents)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -361,11 +377,11 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
             columns = list(zip(*rows)) or [()] * 4
             types = [pa.int64()] * 3 + [pa.string()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *map(pa.array, columns, types)],
+                [batch.column("own_id"), *map(pa.array, columns, types)],
                 names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"],
             )
 
-    return _with_spans(documents, repeated_spans(single), "left").mapInArrow(
+    return _with_spans(ordered, repeated_spans(ordered), "left").mapInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
     )
 

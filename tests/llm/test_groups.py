@@ -101,6 +101,19 @@ def test_removed_repeats_equal_brute_force(spark):
     assert [tuple(r)[1:] for r in rows] == without_repeats(texts)
 
 
+def test_rows_with_shared_or_missing_ids_are_compared(spark):
+    draw = random.Random(11)
+    passages = ["".join(draw.choices("abcdefgh ", k=150)) for _ in range(4)]
+    a, b, c, d = passages
+    rows = [(5, a), (5, a), (2, b + c), (9, c), (None, d), (None, d), (None, a), (-1, b), (7, None)]
+    found = repeated_bytes.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    removed = sorted((r.doc_id is None, r.doc_id or 0, r.n_bytes, r.n_removed) for r in found)
+    assert removed == [
+        (False, -1, 150, 0), (False, 2, 300, 150), (False, 5, 150, 0), (False, 5, 150, 150), (False, 7, 0, 0),
+        (False, 9, 150, 150), (True, 0, 150, 0), (True, 0, 150, 150), (True, 0, 150, 150),
+    ]
+
+
 def test_common_passage_is_merged_in_bounded_pieces(spark, monkeypatch):
     draw = random.Random(10)
     passage = "".join(draw.choices("abcdefgh ", k=300))
