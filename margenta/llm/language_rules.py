@@ -27,7 +27,8 @@ COMMON_WORDS = {
     "fr": "de la le et les des en un du une que est pour qui dans par sur au pas ce".split(),
 }
 #: Distances above these mean that a text does not read like its language.  Word shares of a short text
-#: scatter, so one over the square root of its words is added to the latter.
+#: scatter, so one over the square root of its words is added to the latter.  For short texts that is more than
+#: the distance of a text without any common word, which is why such texts fail by themselves.
 MOST_CLASS_DISTANCE = 0.27
 MOST_WORD_DISTANCE = 0.2
 #: Texts with fewer words are too short for their histograms to say anything.
@@ -148,8 +149,8 @@ def quality_rules(documents: DataFrame, references: dict[str, np.ndarray] | None
 
     A text fails at once with fewer than 10 words, or with more than a fifth
     of its words in repeated five-word windows.  Others are kept unless they
-    are far from every known language; the nearest counts, so a wrong or null
-    ``lang`` does no harm.  Texts below LEAST_WORDS words, or of a language
+    are far from every known language, or hold no common word of any; the
+    nearest counts, so a wrong or null ``lang`` does no harm.  Texts below LEAST_WORDS words, or of a language
     without reference, have null distances and are kept.  A null text counts
     as empty; null and repeated doc_ids give a row each.
     """
@@ -163,27 +164,30 @@ def quality_rules(documents: DataFrame, references: dict[str, np.ndarray] | None
             rows = []
             for text, lang in zip(texts(batch), batch.column("lang").to_pylist()):
                 found = structure(text)
-                near = (None, None)
+                near = (None, None, False)
                 if found[0] >= LEAST_WORDS and references and (lang is None or lang in COMMON_WORDS):
                     data = text.encode()
                     shape = histograms(data, data.split())
-                    near = min((distances(shape, r) for r in references.values()), key=lambda d: d[0] + d[1])
+                    nearest = min((distances(shape, r) for r in references.values()), key=lambda d: d[0] + d[1])
+                    near = (*nearest, not shape[_CLASSES:-1].any())
                 rows.append((*found, *near))
-            columns = list(zip(*rows)) or [()] * 7
-            types = [pa.int64()] * 5 + [pa.float64()] * 2
+            columns = list(zip(*rows)) or [()] * 8
+            types = [pa.int64()] * 5 + [pa.float64()] * 2 + [pa.bool_()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), *map(pa.array, columns, types)],
-                names=["doc_id", *counts, "class_distance", "word_distance"],
+                names=["doc_id", *counts, "class_distance", "word_distance", "no_common_word"],
             )
 
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    usual = (F.coalesce("class_distance", F.lit(0.0)) <= MOST_CLASS_DISTANCE) & (
+    usual = ~F.col("no_common_word") & (F.coalesce("class_distance", F.lit(0.0)) <= MOST_CLASS_DISTANCE) & (
         F.coalesce("word_distance", F.lit(0.0)) <= MOST_WORD_DISTANCE + 1 / F.sqrt("n_words")
     )
     return (
         documents.select("doc_id", "lang", "text")
         .mapInArrow(
-            judge, f"doc_id {kind}, {', '.join(f'{c} long' for c in counts)}, class_distance double, word_distance double"
+            judge,
+            f"doc_id {kind}, {', '.join(f'{c} long' for c in counts)}, "
+            "class_distance double, word_distance double, no_common_word boolean",
         )
         .select("doc_id", *counts, failed.alias("base_failed"), (~failed & usual).alias("kept"), "class_distance", "word_distance")
     )

@@ -73,6 +73,16 @@ def test_quality_rules_keep_prose_and_drop_symbols(spark):
     assert language_rules.quality_rules(documents(spark, ["a"]).limit(0)).count() == 0
 
 
+def test_short_word_lists_are_dropped_and_short_prose_stays(spark):
+    draw = random.Random(3)
+    others = [a + b for a in ("river", "paper", "green", "stone", "window") for b in ("ed", "ing", "s", "ly", "er", "man", "side", "way", "ful", "less")]
+    mixed = language_rules.COMMON_WORDS["en"] + others * 2
+    prose = [" ".join(draw.choices(mixed, k=n)) for n in [200] * 30 + [40, 45, 50, 55, 60] * 4]
+    lists = [" ".join(draw.sample(others, n)) for n in (40, 45, 50)]
+    rows = language_rules.quality_rules(documents(spark, [*prose, *lists])).orderBy("doc_id").collect()
+    assert [r.kept for r in rows] == [True] * len(prose) + [False] * len(lists)
+
+
 def test_machine_scores_equal_the_sum_over_pairs():
     draw = np.random.default_rng(0)
     model = quality_fm.QualityModel(0.3, draw.normal(size=6), draw.normal(size=(6, 3)))
