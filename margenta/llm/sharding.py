@@ -1,8 +1,8 @@
 """Deal documents into shards of near-equal bytes, words and rows by vector bin packing.
 
 Documents with equal texts form a group that stays in one shard, unless the
-group is so large that no even split would be left; such a group is cut into
-pieces.  Groups are gathered into a bounded number of parcels, and each parcel,
+group is so large or so lopsided for a shard that no even split would be left;
+such a group is cut into pieces.  Groups are gathered into a bounded number of parcels, and each parcel,
 largest first, goes to the shard whose residual capacity has the highest dot
 product with the parcel's demand.
 """
@@ -17,7 +17,9 @@ from margenta.llm.common import read_table, running_total, stored, word_count
 
 #: Small groups share this many parcels; larger groups are parcels of their own.
 PARCELS = 4096
-#: A group above this share of any total is cut into pieces below it.
+#: A group is cut if it fills more than this part of a shard, or if what it takes of two totals differs by more than that.
+MOST_FILLED, MOST_LOPSIDED = 3 / 4, 1 / 4
+#: Pieces of a cut group are about this share of any total.
 PIECE_SHARE = 1 / 512
 _GROUP = ["text_hash", "text_crc32", "size"]
 
@@ -64,15 +66,15 @@ def shard_documents(documents: DataFrame, shards: int = 16) -> DataFrame:
     total = rows.agg(F.sum("size"), F.sum("words"), F.count("*")).first()
     if not total[2]:
         total = (1, 1, 1)
-    share = F.greatest(
-        F.sum("size") / total[0], F.sum("words") / max(1, total[1] or 0), F.count("*") / total[2]
-    )
+    shares = [F.sum("size") / total[0], F.sum("words") / max(1, total[1] or 0), F.count("*") / total[2]]
+    share = F.col("share")
+    upsetting = (share > MOST_FILLED / shards) | (share - F.col("least") > MOST_LOPSIDED / shards)
     # Shares add up to 1 for each of three totals, so at most 3 * PARCELS groups are large: safe to broadcast.
     large = (
         rows.groupBy(*_GROUP)
-        .agg(share.alias("share"))
-        .where(F.col("share") > 1 / PARCELS)
-        .select(*_GROUP, F.ceil(F.col("share") / PIECE_SHARE).alias("pieces"))
+        .agg(F.greatest(*shares).alias("share"), F.least(*shares).alias("least"))
+        .where(share > 1 / PARCELS)
+        .select(*_GROUP, F.when(upsetting, F.ceil(share / PIECE_SHARE)).otherwise(F.lit(1)).alias("pieces"))
     )
     spread = F.xxhash64("doc_id", F.lit("piece"))
     parcelled = stored(

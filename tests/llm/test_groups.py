@@ -161,6 +161,16 @@ def test_shards_are_even_and_slots_gapless(spark):
     assert sharding.shard_documents(documents(spark, ["a"]).limit(0)).count() == 0
 
 
+def test_equal_texts_stay_in_one_shard_unless_they_upset_the_balance(spark):
+    draw = random.Random(12)
+    texts = [" ".join(["word"] * draw.randint(20, 60)) + str(i) for i in range(3000)]
+    texts += ["copied " * 40] * 100 + ["short"] * 30 + ["often copied " * 20] * 600
+    table = sharding.shard_documents(documents(spark, texts), 8).orderBy("doc_id").toPandas()
+    assert table.shard[3000:3100].nunique() == table.shard[3100:3130].nunique() == 1 < table.shard[3130:].nunique()
+    sizes = table.groupby("shard")["size"].sum()
+    assert sizes.max() < 1.03 * sizes.min()
+
+
 def test_mix_meets_its_targets(spark):
     draw = random.Random(9)
     sources = [draw.choice(["a", "a", "a", "a", "b", "c", None]) for _ in range(600)] + ["tiny"]
