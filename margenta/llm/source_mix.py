@@ -4,7 +4,8 @@ Each source's documents are shuffled, laid end to end and cut into blocks of
 equal length.  A schedule of slots walks the golden-ratio sequence through the
 sources' cumulative shares, so every stretch of the schedule holds the sources
 near their targets.  A source's n-th slot takes its n-th block, starting over
-when its blocks are used up.
+when its blocks are used up.  A source with a target of few blocks would miss
+it by much, or get no slot at all: its blocks are single words instead.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from margenta.llm.common import read_table, running_total, stored, word_count
 
 #: Length of the schedule; blocks grow with the corpus, so its size is bounded.
 SLOTS = 1 << 20
+#: A source whose target is fewer blocks than this has blocks of one word.
+FEWEST_BLOCKS = 1024
 #: No source, and so no document, is taken more often than this.
 REPEATS = 3
 #: Cells that the unit interval is cut into to look up a slot's source.
@@ -106,11 +109,18 @@ def mix_sources(documents: DataFrame) -> DataFrame:
     count, words = rows.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
     block = max(1, -(-words // SLOTS))
     targets = stored(source_targets(rows), "mix_targets")
-    uses = block_uses(targets, words, block)
+    few = F.col("target") < FEWEST_BLOCKS * block
+    uses = block_uses(targets, words, block).join(targets.where(few), _SOURCE, "left_anti")
     chunked = rows.withColumn("chunk", F.pmod("shuffle", F.lit(max(64, count // 20_000))))
     order = [F.col("shuffle"), F.col("doc_id"), F.col("size")]
     placed = running_total(chunked, _SOURCE, "chunk", order, F.col("size"), "start").where("size > 0")
     end = F.col("start") + F.col("size")
+    # With blocks of one word, the whole source is taken some times, and its first words once more.
+    turns = F.round("target").cast("long")
+    first_words = F.greatest(F.least(end, turns % F.col("source_size")) - F.col("start"), F.lit(0))
+    by_word = placed.join(targets.where(few), _SOURCE).select(
+        "row", (F.floor(turns / F.col("source_size")) * F.col("size") + first_words).alias("taken")
+    )
     pieces = placed.select(
         "row",
         *_SOURCE,
@@ -122,7 +132,7 @@ def mix_sources(documents: DataFrame) -> DataFrame:
     )
     taken = (
         pieces.join(uses, [*_SOURCE, "block"]).groupBy("row").agg(F.sum(F.col("part") * F.col("uses")).alias("taken"))
-    )
+    ).union(by_word)
     return (
         rows.join(taken, "row", "left")
         .join(targets, _SOURCE)

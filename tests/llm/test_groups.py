@@ -184,6 +184,17 @@ def test_mix_meets_its_targets(spark):
     assert source_mix.mixed_documents(documents(spark, texts, sources)).columns == ["doc_id", "text", "source", "key"]
 
 
+def test_small_sources_meet_their_targets_with_long_blocks(spark, monkeypatch):
+    monkeypatch.setattr(source_mix, "SLOTS", 4096)
+    draw = random.Random(13)
+    sources = ["a", "b"] * 400 + ["small"] * 5 + ["tiny"]
+    texts = [" ".join(["word"] * draw.randint(50, 150)) for _ in range(800)] + ["seven words make up this short text"] * 5 + ["two words"]
+    table = source_mix.mix_sources(documents(spark, texts, sources)).toPandas()
+    groups = table.groupby("source_size").agg(target=("target", "first"), taken=("taken", "sum"))
+    assert ((groups.taken - groups.target).abs() <= 1 + 0.01 * groups.target).all()
+    assert (table.taken <= 3 * table["size"]).all()
+
+
 def test_archives_give_back_every_page(spark, tmp_path):
     html = [None, "", "<p>é</p>" * 50, "<p>other</p>" * 90, "<p>é</p>" * 50, ""]
     pages = spark.createDataFrame([(i, f"http://x.example/{i} a", h) for i, h in enumerate(html)], "page_id long, url string, html string")
