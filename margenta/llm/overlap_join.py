@@ -7,14 +7,12 @@ The join is exact and never lists the pairs of a group:
 2. The remaining ones, equal sets once, are gathered into neighbourhoods: two
    linked sets share one of the rarest quarter of their shingles.
 3. Inside a neighbourhood, T-occurrence searches over inverted lists find the
-   sets that share enough shingles with a query.  A few sets of each
-   neighbourhood ask first.  Those linked to the one that reaches most are
-   connected through it; only the others have to ask as well.
+   sets that share enough shingles with a query.  Every set asks; what leaves
+   the search is a number of links and one connected set for each.
 """
 
 from __future__ import annotations
 
-import heapq
 import math
 from collections.abc import Iterator
 
@@ -32,8 +30,6 @@ WORDS = 5
 PERCENT = 75
 #: Shingles handled at once by a task.
 CHUNK = 1 << 20
-#: Sets of a neighbourhood that ask first.
-FIRST_QUERIES = 4
 #: Cost of probing a long list against merging it, in the choice of how many lists are long.
 _PROBE_COST = 0.01
 
@@ -188,7 +184,8 @@ class InvertedLists:
         """Sets that link with ``query``, by DivideSkip.
 
         A linked set shares at least T shingles.  The longest L lists are set
-        aside; the short rest is merged with a heap, and sets in at least T - L
+            aside; the short rest is merged by counting, and sets in at least T - L
+ in at least T - L
         of those lists are looked up in the long ones by binary search.
         """
         place = np.searchsorted(self.keys, query)
@@ -204,11 +201,9 @@ class InvertedLists:
         aside = min(least - 1, int(least / (_PROBE_COST * math.log2(longest + 1) + 1)))
         lists = [self.members[self.starts[i] : self.ends[i]] for i in place]
         short, long = lists[: len(lists) - aside], lists[len(lists) - aside :]
-        merged = np.fromiter(heapq.merge(*(part.tolist() for part in short)), np.int64, sum(map(len, short)))
-        starts = np.flatnonzero(np.append(True, merged[1:] != merged[:-1])[: len(merged)])
-        found, shared = merged[starts], np.diff(np.append(starts, len(merged)))
-        enough = shared >= least - aside
-        found, shared = found[enough], shared[enough]
+        shared = np.bincount(np.concatenate(short), minlength=len(self.sizes))
+        found = np.flatnonzero(shared >= least - aside)
+        shared = shared[found]
         for part in long:
             at = np.minimum(np.searchsorted(part, found), len(part) - 1)
             shared = shared + (part[at] == found)
@@ -216,63 +211,55 @@ class InvertedLists:
 
 
 def _search_group(table: pa.Table) -> pa.Table:
-    """Links of a group's queries with the sets of its index."""
+    """Links within a block of sets, or between two: for every set their number and a set it is connected with."""
     sets = [np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()]
-    asks = table["asks"].to_numpy()
-    keys = table["key"].to_numpy()
-    index, queries = np.flatnonzero(~asks), np.flatnonzero(asks)
-    ones, others = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    keys, copies, block = (table[c].to_numpy() for c in ("key", "copies", "block"))
+    low, high = table["low"][0].as_py(), table["high"][0].as_py()
+    index, queries = np.flatnonzero(block == low), np.flatnonzero(block == high)
+    label, links = np.arange(len(keys)), np.zeros(len(keys), np.int64)
     if len(index) and len(queries):
         lists = InvertedLists([sets[i] for i in index])
         for q in queries:
-            found = keys[index[lists.search(sets[q])]]
-            ones.append(np.full(len(found), keys[q]))
-            others.append(found)
-    return pa.table({"key": np.concatenate(ones), "other": np.concatenate(others)})
+            found = index[lists.search(sets[q])]
+            links[q] += copies[found].sum()
+            if low != high:
+                links[found] += copies[q]
+            joined = np.unique(label[np.append(found, q)])
+            if len(joined) > 1:
+                label[np.isin(label, joined)] = joined[0]
+    return pa.table({"key": keys, "root": keys[label], "links": links})
 
 
-def search_links(sets: DataFrame, index: DataFrame, queries: DataFrame) -> DataFrame:
-    """Search the sets of ``queries`` among those of ``index`` (both key, area, n), within their area only.
+def search_links(sets: DataFrame, members: DataFrame) -> DataFrame:
+    """Search all ``members`` (key, area, n, copies) within their area: key, root, links, to be summed by key.
 
+    ``links`` counts every linked set by its copies, the set itself included.
     Small areas share a group of about CHUNK shingles.  Large ones are cut into
-    blocks of that size, and every block of queries meets every block of the
-    index.  Only keys are dealt out; the shingles of ``sets`` join them last.
+    blocks of that size, and every two blocks meet once.  Only keys are dealt
+    out; the shingles of ``sets`` join them last.
     """
-    sizes = index.groupBy("area").agg(F.sum("n").alias("index_size"))
-    asked = queries.groupBy("area").agg(F.sum("n").alias("query_size"))
-    areas = stored(
-        sizes.join(asked, "area").select(
-            "area",
-            F.ceil(F.col("index_size") / CHUNK).alias("index_blocks"),
-            F.ceil(F.col("query_size") / CHUNK).alias("query_blocks"),
-            "index_size",
-        ),
-        "areas",
-    )
-    total = areas.agg(F.sum("index_size")).first()[0] or 0
-    alone = (F.col("index_blocks") > 1) | (F.col("query_blocks") > 1)
+    sizes = members.groupBy("area").agg(F.sum("n").alias("size"))
+    areas = stored(sizes.withColumn("blocks", F.ceil(F.col("size") / CHUNK)), "areas")
+    total = areas.agg(F.sum("size")).first()[0] or 0
     shared_group = -1 - F.pmod(F.xxhash64("area"), F.lit(max(64, total // CHUNK)))
-
-    def dealt(members: DataFrame, own: str, other: str, asks: bool) -> DataFrame:
-        return (
-            members.join(areas, "area")
-            .withColumn(own, F.pmod(F.xxhash64("key"), F.col(f"{own}s")))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
-            .select(
-                "key",
-                F.when(alone, F.col("area")).otherwise(shared_group).alias("group"),
-                "index_block",
-                "query_block",
-                F.lit(asks).alias("asks"),
-            )
+    places = (
+        members.join(areas, "area")
+        .withColumn("block", F.pmod(F.xxhash64("key"), F.col("blocks")))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select(
+            "key",
+            "copies",
+            F.when(F.col("blocks") > 1, F.col("area")).otherwise(shared_group).alias("group"),
+            "block",
+            F.least("block", "other").alias("low"),
+            F.greatest("block", "other").alias("high"),
         )
-
-    places = dealt(index, "index_block", "query_block", False).union(dealt(queries, "query_block", "index_block", True))
+    )
     return (
         sets.select("key", "shingles")
         .join(places, "key")
-        .groupBy("group", "index_block", "query_block")
-        .applyInArrow(_search_group, "key long, other long")
+        .groupBy("group", "low", "high")
+        .applyInArrow(_search_group, "key long, root long, links long")
     )
 
 
@@ -362,44 +349,43 @@ def candidate_sets(documents: DataFrame, named: DataFrame) -> DataFrame:
 
 
 def link_documents(documents: DataFrame) -> DataFrame:
-    """One row per document row: doc_id, n_shingles and component_id, the smallest doc_id reachable by links.
+    """One row per document row: doc_id, n_shingles, component_id and n_links.
 
+    ``component_id`` is the smallest doc_id reachable by links, and ``n_links``
+    counts the other rows with a doc_id that the document is linked with.
     Texts without words, null ones included, link with nothing and are their
     own component.  Rows without doc_id take part only through equal texts that
     have one.  Repeated doc_ids are separate documents.
     """
     named = stored(shingle_sets(documents), "shingle_sets")
     sets = candidate_sets(documents, named)
-    members = stored(neighbourhoods(sets).join(sets.select("key", "n"), "key"), "neighbourhoods")
-    drawn = [F.min_by(F.struct("key", "n"), F.xxhash64("key", F.lit(seed))) for seed in range(FIRST_QUERIES)]
-    leaders = stored(
-        members.groupBy("area")
-        .agg(F.array_distinct(F.array(*drawn)).alias("drawn"))
-        .select("area", F.inline("drawn")),
-        "first_queries",
+    classes = named.where("name IS NOT NULL").groupBy("name").agg(F.min("doc_id").alias("doc_id"), F.count("doc_id").alias("copies"))
+    # Equal sets can be candidates twice where doc_ids repeat: one of them stands for all copies.
+    counted = sets.groupBy("name").agg(F.min("key").alias("key")).join(classes, "name").select("key", "copies")
+    members = stored(
+        neighbourhoods(sets).join(sets.select("key", "n"), "key").join(counted, "key", "left").fillna(0, ["copies"]),
+        "neighbourhoods",
     )
-    first = stored(search_links(sets, members, leaders), "first_links")
-    reach = first.groupBy("key").count().join(leaders, "key").groupBy("area").agg(F.max_by("key", "count").alias("key"))
-    reached = first.join(reach, "key", "left_semi").select(F.col("other").alias("key"))
-    unreached = members.join(reached, "key", "left_anti")
-    second = stored(search_links(sets, members, unreached), "second_links")
-    roots = components(first.union(second))
+    found = stored(search_links(sets, members), "found_links")
+    roots = components(found.select("key", "root")).withColumnRenamed("node", "key")
     grouped = (
-        sets.select("key", "name").join(roots, F.col("key") == F.col("node")).groupBy("name").agg(F.min("root").alias("root"))
-    )
-    classes = stored(
-        named.where("name IS NOT NULL").groupBy("name").agg(F.min("doc_id").alias("doc_id")).join(grouped, "name", "left"),
-        "set_roots",
+        sets.select("key", "name")
+        .join(found.groupBy("key").agg(F.sum("links").alias("links")), "key")
+        .join(roots.select("key", "root"), "key", "left")
+        .groupBy("name")
+        .agg(F.min("root").alias("root"), F.max("links").alias("links"))
     )
+    classes = stored(classes.join(grouped, "name", "left"), "set_roots")
     smallest = classes.groupBy("root").agg(F.min("doc_id").alias("smallest"))
     of_class = stored(
         classes.join(smallest.where("root IS NOT NULL"), "root", "left").select(
-            "name", F.coalesce("smallest", "doc_id").alias("component_id")
+            "name", F.coalesce("smallest", "doc_id").alias("component_id"), F.coalesce("links", "copies").alias("links")
         ),
         "set_components",
     )
-    with_words = named.where("name IS NOT NULL").join(of_class, "name").select("doc_id", "n_shingles", "component_id")
-    return with_words.union(named.where("name IS NULL").select("doc_id", "n_shingles", "doc_id"))
+    others = (F.col("links") - F.col("doc_id").isNotNull().cast("long")).alias("n_links")
+    with_words = named.where("name IS NOT NULL").join(of_class, "name").select("doc_id", "n_shingles", "component_id", others)
+    return with_words.union(named.where("name IS NULL").select("doc_id", "n_shingles", "doc_id", F.lit(0).cast("long")))
 
 
 def keep_one_of_each_group(documents: DataFrame) -> DataFrame:

@@ -51,18 +51,25 @@ def test_components_of_a_chain_and_a_star(spark):
     assert found == {i: 0 for i in range(21)} | {i: 40 for i in [*range(40, 48), 50]}
 
 
-def test_linked_documents_equal_brute_force(spark):
+def test_linked_documents_equal_brute_force(spark, monkeypatch):
     texts = near_texts(1)
     sets = []
     for text in texts:
         words = (text or "").lower().split()
         sets.append({tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set())
-    want = smallest_reachable(
-        len(texts), lambda i, j: bool(sets[i]) and 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j])
-    )
+
+    def linked(i, j):
+        return bool(sets[i]) and 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j])
+
+    want = smallest_reachable(len(texts), linked)
     rows = overlap_join.link_documents(documents(spark, texts)).orderBy("doc_id").collect()
     assert [r.n_shingles for r in rows] == [len(s) for s in sets]
     assert [r.component_id for r in rows] == want
+    links = [sum(i != j and linked(i, j) for j in range(len(texts))) for i in range(len(texts))]
+    assert [r.n_links for r in rows] == links
+    monkeypatch.setattr(overlap_join, "CHUNK", 300)
+    rows = overlap_join.link_documents(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [(r.component_id, r.n_links) for r in rows] == list(zip(want, links))
     kept = overlap_join.keep_one_of_each_group(documents(spark, texts))
     assert sorted(r.doc_id for r in kept.collect()) == [i for i, c in enumerate(want) if i == c]
     assert kept.columns == ["doc_id", "text", "source", "key"]
