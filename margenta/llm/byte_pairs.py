@@ -13,11 +13,12 @@ import heapq
 import os
 from array import array
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,8 @@ LOOKAHEAD = 2
 #: Texts with more characters are split in chunks of this size, each seeing OVERLAP characters of the next.
 CHUNK = 1 << 16
 OVERLAP = 1 << 10
+#: Pieces of more bytes are merged by way of a heap.
+SHORT = 256
 #: Pieces that a task remembers the tokens of.
 REMEMBERED = 1 << 20
 
@@ -50,9 +53,28 @@ class BytePairs:
 
     def merged(self, piece: bytes) -> list[int]:
         """Token ids of one piece; of equal ranks the leftmost pair is merged first."""
+        if piece in self.ranks:
+            return [self.ranks[piece]]
+        return self._merged_short(piece) if len(piece) <= SHORT else self._merged_long(piece)
+
+    def _merged_short(self, piece: bytes) -> list[int]:
+        """Look through all pairs for every merge, which is fastest for a word."""
+        rank, none = self.ranks.get, len(self.ranks)
+        parts = [piece[i : i + 1] for i in range(len(piece))]
+        pairs = [rank(piece[i : i + 2], none) for i in range(len(piece) - 1)]
+        while pairs and (least := min(pairs)) < none:
+            at = pairs.index(least)
+            parts[at] += parts.pop(at + 1)
+            del pairs[at]
+            if at < len(pairs):
+                pairs[at] = rank(parts[at] + parts[at + 1], none)
+            if at:
+                pairs[at - 1] = rank(parts[at - 1] + parts[at], none)
+        return [self.ranks[part] for part in parts]
+
+    def _merged_long(self, piece: bytes) -> list[int]:
+        """Keep the pairs in a heap, so time hardly grows faster than the piece."""
         ranks, length = self.ranks, len(piece)
-        if piece in ranks:
-            return [ranks[piece]]
         end, before = list(range(1, length + 1)), list(range(-1, length))
         pairs = [(ranks[piece[i : i + 2]], i, i + 2) for i in range(length - 1) if piece[i : i + 2] in ranks]
         heapq.heapify(pairs)
@@ -201,17 +223,23 @@ def encode_texts(documents: DataFrame, vocabulary: str, chunk: int = CHUNK, over
 
 def decode_ids(encoded: DataFrame, vocabulary: str) -> DataFrame:
     """``encoded`` with a column ``decoded``: the tokens' bytes, one after the other."""
-    token = {rank: token for token, rank in read_ranks(vocabulary).items()}
+    ranks = read_ranks(vocabulary)
+    tokens = [b""] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        tokens[rank] = token
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
 
-    def joined(ids: Iterable[int]) -> bytes:
-        return b"".join(map(token.__getitem__, ids))
-
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        of_id = pa.array(tokens, pa.binary())
         for whole in batches:
             for at in range(0, whole.num_rows, 512):
                 batch = whole.slice(at, 512)
-                decoded = pa.array([joined(ids) for ids in batch.column("ids").to_pylist()], pa.binary())
+                # Tokens taken one after the other lie side by side in one buffer: the texts' bytes.
+                taken = of_id.take(batch.column("ids").flatten())
+                starts = np.frombuffer(taken.buffers()[1], np.int32)[: len(taken) + 1]
+                ends = np.cumsum([0, *pc.list_value_length(batch.column("ids")).to_pylist()])
+                buffers = [None, pa.py_buffer(starts[ends].tobytes()), taken.buffers()[2]]
+                decoded = pa.Array.from_buffers(pa.binary(), batch.num_rows, buffers)
                 yield pa.RecordBatch.from_arrays([*batch.columns, decoded], names=[*batch.schema.names, "decoded"])
 
     return encoded.mapInArrow(decode, f"{kinds}, decoded binary")
