@@ -184,8 +184,7 @@ class InvertedLists:
         """Sets that link with ``query``, by DivideSkip.
 
         A linked set shares at least T shingles.  The longest L lists are set
-            aside; the short rest is merged by counting, and sets in at least T - L
- in at least T - L
+        aside; the short rest is merged by counting, and sets in at least T - L
         of those lists are looked up in the long ones by binary search.
         """
         place = np.searchsorted(self.keys, query)
@@ -391,14 +390,24 @@ def link_documents(documents: DataFrame) -> DataFrame:
 def keep_one_of_each_group(documents: DataFrame) -> DataFrame:
     """The documents, all columns, without those that are linked to one with a smaller doc_id.
 
-    Of rows that repeat both doc_id and text, one stays.  Rows without doc_id stay.
+    Of rows that repeat both doc_id and text, one stays.  Rows without doc_id
+    stay, as do all texts of a doc_id if one of them does.
+
+    The texts are joined once, with the few ids that need a decision.
     """
-    linked = stored(link_documents(documents), "linked")
-    dropped = linked.where("component_id < doc_id").select("doc_id").distinct()
-    repeated = stored(linked.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id"), "repeated_ids")
-    kept = documents.join(dropped, "doc_id", "left_anti")
-    single = kept.join(repeated, "doc_id", "left_anti")
-    return single.union(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])).select(*documents.columns)
+    marks = (
+        link_documents(documents)
+        .where("doc_id IS NOT NULL")
+        .groupBy("doc_id")
+        .agg(F.every(F.col("component_id") < F.col("doc_id")).alias("dropped"), (F.count("*") > 1).alias("repeated"))
+    )
+    marked = stored(marks.where("dropped OR repeated"), "marked_ids")
+    single = documents.join(marked.select("doc_id"), "doc_id", "left_anti")
+    repeated = stored(marked.where("NOT dropped").select("doc_id"), "repeated_ids")
+    if repeated.isEmpty():
+        return single.select(*documents.columns)
+    several = documents.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return single.unionByName(several).select(*documents.columns)
 
 
 def link_documents_job(spark: SparkSession, folder: str) -> DataFrame:

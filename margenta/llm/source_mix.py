@@ -4,12 +4,15 @@ Each source's documents are shuffled, laid end to end and cut into blocks of
 equal length.  A schedule of slots walks the golden-ratio sequence through the
 sources' cumulative shares, so every stretch of the schedule holds the sources
 near their targets.  A source's n-th slot takes its n-th block, starting over
-when its blocks are used up.  A source with a target of few blocks would miss
-it by much, or get no slot at all: its blocks are single words instead.
+when its blocks are used up.  All sources share one length of blocks, but for
+those whose target would then be few blocks and easily missed: theirs are
+shorter, and get more slots.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +20,7 @@ from margenta.llm.common import read_table, running_total, stored, word_count
 
 #: Length of the schedule; blocks grow with the corpus, so its size is bounded.
 SLOTS = 1 << 20
-#: A source whose target is fewer blocks than this has blocks of one word.
+#: Blocks that a source's target holds at least, unless it has fewer words.
 FEWEST_BLOCKS = 1024
 #: No source, and so no document, is taken more often than this.
 REPEATS = 3
@@ -58,15 +61,22 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3)) -> Da
     )
 
 
-def block_uses(targets: DataFrame, words: int, block: int) -> DataFrame:
-    """How often the schedule takes each block: ``unnamed``, ``name``, ``block``, ``uses``."""
+def block_uses(targets: DataFrame) -> DataFrame:
+    """How often the schedule takes each block: ``unnamed``, ``name``, ``block``, ``uses``.
+
+    ``targets`` is the stored result of ``source_targets`` with each source's ``length`` of blocks.
+    The sequence gives a source a few slots more or less than its target asks for:
+    the last ones fall away, or missing ones follow at the end.
+    """
     spark = targets.sparkSession
-    ordered = Window.partitionBy().orderBy(*_SOURCE)
-    high = F.sum("target").over(ordered) / words
+    slots = F.col("target") / F.col("length")
+    total = targets.agg(F.sum(slots)).first()[0] or 0
+    high = F.sum(slots).over(Window.partitionBy().orderBy(*_SOURCE)) / F.lit(float(total or 1))
     shares = targets.where("target > 0").select(
         *_SOURCE,
-        F.ceil(F.col("source_size") / block).alias("blocks"),
-        (high - F.col("target") / words).alias("low"),
+        F.ceil(F.col("source_size") / F.col("length")).alias("blocks"),
+        F.round(slots).cast("long").alias("slots"),
+        (high - slots / F.lit(float(total or 1))).alias("low"),
         high.alias("high"),
     )
     cells = shares.withColumn(
@@ -74,17 +84,28 @@ def block_uses(targets: DataFrame, words: int, block: int) -> DataFrame:
         F.explode(F.sequence(F.floor(F.col("low") * _CELLS), F.least(F.floor(F.col("high") * _CELLS), F.lit(_CELLS - 1)))),
     )
     point = (F.col("id") + 0.5) * _GOLDEN
-    slots = spark.range(-(-words // block)).select("id", (point - F.floor(point)).alias("point"))
+    schedule = spark.range(math.ceil(total)).select("id", (point - F.floor(point)).alias("point"))
     turn = F.row_number().over(Window.partitionBy(*_SOURCE).orderBy("id")) - 1
-    return (
-        slots.withColumn("cell", F.floor(F.col("point") * _CELLS))
+    block = (F.col("turn") % F.col("blocks")).alias("block")
+    scheduled = stored(
+        schedule.withColumn("cell", F.floor(F.col("point") * _CELLS))
         .join(cells, "cell")
         .where("point >= low AND point < high")
         .withColumn("turn", turn)
-        .where(F.col("turn") < REPEATS * F.col("blocks"))
-        .groupBy(*_SOURCE, (F.col("turn") % F.col("blocks")).alias("block"))
-        .agg(F.count("*").alias("uses"))
+        .where("turn < slots")
+        .groupBy(*_SOURCE, block)
+        .agg(F.count("*").alias("uses")),
+        "scheduled_blocks",
     )
+    given = scheduled.groupBy(*_SOURCE).agg(F.sum("uses").alias("given"))
+    missing = (
+        shares.join(given, _SOURCE, "left")
+        .fillna(0, ["given"])
+        .where("given < slots")
+        .withColumn("turn", F.explode(F.sequence("given", F.col("slots") - 1)))
+        .select(*_SOURCE, block, F.lit(1).cast("long").alias("uses"))
+    )
+    return scheduled.union(missing).groupBy(*_SOURCE, "block").agg(F.sum("uses").alias("uses"))
 
 
 def mix_sources(documents: DataFrame) -> DataFrame:
@@ -108,31 +129,29 @@ def mix_sources(documents: DataFrame) -> DataFrame:
     )
     count, words = rows.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
     block = max(1, -(-words // SLOTS))
-    targets = stored(source_targets(rows), "mix_targets")
-    few = F.col("target") < FEWEST_BLOCKS * block
-    uses = block_uses(targets, words, block).join(targets.where(few), _SOURCE, "left_anti")
+    shorter = F.floor(F.col("target") / FEWEST_BLOCKS)
+    targets = stored(
+        source_targets(rows).withColumn("length", F.greatest(F.least(shorter, F.lit(block)), F.lit(1))), "mix_targets"
+    )
     chunked = rows.withColumn("chunk", F.pmod("shuffle", F.lit(max(64, count // 20_000))))
     order = [F.col("shuffle"), F.col("doc_id"), F.col("size")]
     placed = running_total(chunked, _SOURCE, "chunk", order, F.col("size"), "start").where("size > 0")
-    end = F.col("start") + F.col("size")
-    # With blocks of one word, the whole source is taken some times, and its first words once more.
-    turns = F.round("target").cast("long")
-    first_words = F.greatest(F.least(end, turns % F.col("source_size")) - F.col("start"), F.lit(0))
-    by_word = placed.join(targets.where(few), _SOURCE).select(
-        "row", (F.floor(turns / F.col("source_size")) * F.col("size") + first_words).alias("taken")
-    )
-    pieces = placed.select(
-        "row",
-        *_SOURCE,
-        "start",
-        end.alias("end"),
-        F.explode(F.sequence(F.floor(F.col("start") / block), F.floor((end - 1) / block))).alias("block"),
-    ).withColumn(
-        "part", F.least("end", (F.col("block") + 1) * block) - F.greatest("start", F.col("block") * block)
+    end, length = F.col("start") + F.col("size"), F.col("length")
+    pieces = (
+        placed.join(targets.select(*_SOURCE, "length"), _SOURCE)
+        .select(
+            "row",
+            *_SOURCE,
+            "start",
+            "length",
+            end.alias("end"),
+            F.explode(F.sequence(F.floor(F.col("start") / length), F.floor((end - 1) / length))).alias("block"),
+        )
+        .withColumn("part", F.least("end", (F.col("block") + 1) * length) - F.greatest("start", F.col("block") * length))
     )
     taken = (
-        pieces.join(uses, [*_SOURCE, "block"]).groupBy("row").agg(F.sum(F.col("part") * F.col("uses")).alias("taken"))
-    ).union(by_word)
+        pieces.join(block_uses(targets), [*_SOURCE, "block"]).groupBy("row").agg(F.sum(F.col("part") * F.col("uses")).alias("taken"))
+    )
     return (
         rows.join(taken, "row", "left")
         .join(targets, _SOURCE)
@@ -151,20 +170,18 @@ def mixed_documents(documents: DataFrame) -> DataFrame:
 
     A document is absent if less than half of it is taken, as is one without words.
     """
-    size = F.col("size")
-    times = (
+    times = stored(
         mix_sources(documents)
         .where("size > 0")
-        .groupBy(F.col("doc_id").alias("_id"), size.alias("_size"))
-        .agg(F.round(F.avg(F.col("taken") / size)).cast("int").alias("_times"))
-        .where("_times > 0")
-    )
-    same = documents["doc_id"].eqNullSafe(F.col("_id")) & (word_count(documents["text"]) == F.col("_size"))
-    return (
-        documents.join(times, same)
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
-        .select(*documents.columns)
+        .groupBy("doc_id", "size")
+        .agg(F.round(F.avg(F.col("taken") / F.col("size"))).cast("int").alias("times"))
+        .where("times > 0"),
+        "mix_times",
     )
+    # Whole rows are kept in one column, so their names cannot clash with those of the counts.
+    whole = documents.select(F.struct("*").alias("document"))
+    same = F.col("document.doc_id").eqNullSafe(F.col("doc_id")) & (word_count(F.col("document.text")) == F.col("size"))
+    return whole.join(times, same).select("document", F.explode(F.sequence(F.lit(1), "times"))).select("document.*")
 
 
 def mix_sources_job(spark: SparkSession, folder: str) -> DataFrame:

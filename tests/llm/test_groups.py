@@ -202,6 +202,53 @@ def test_small_sources_meet_their_targets_with_long_blocks(spark, monkeypatch):
     assert (table.taken <= 3 * table["size"]).all()
 
 
+def test_mix_follows_its_schedule(spark, monkeypatch):
+    monkeypatch.setattr(source_mix, "SLOTS", 4096)
+    draw = random.Random(14)
+    sources = ["a", "b"] * 300 + ["c"] * 40
+    texts = [" ".join(["word"] * draw.randint(0, 90)) for _ in sources]
+    frame = documents(spark, texts, sources)
+    place = {r.doc_id: r.h for r in frame.selectExpr("doc_id", "xxhash64(doc_id, 'mix') AS h").collect()}
+    rows = source_mix.mix_sources(frame).collect()
+    size, target, length, order = {}, {}, {}, {}
+    for r in rows:
+        size[sources[r.doc_id]], target[sources[r.doc_id]] = r.source_size, r.target
+    for s in size:
+        length[s] = max(1, min(-(-sum(size.values()) // 4096), int(target[s] // 1024)))
+        own = sorted((i for i in place if sources[i] == s), key=lambda i: (place[i] % 64, place[i]))
+        order[s] = [i for i in own for _ in range(len(texts[i].split()))]
+    slots = {s: target[s] / length[s] for s in size}
+    turns, taken = dict.fromkeys(size, 0), dict.fromkeys(place, 0)
+
+    def take(s):
+        if turns[s] < round(slots[s]):
+            start = turns[s] * length[s] % (-(-size[s] // length[s]) * length[s])
+            for i in order[s][start : start + length[s]]:
+                taken[i] += 1
+            turns[s] += 1
+
+    for n in range(int(np.ceil(sum(slots.values())))):
+        point = (n + 0.5) * 0.6180339887498949 % 1 * sum(slots.values())
+        for s in sorted(size):
+            if point < slots[s]:
+                take(s)
+                break
+            point -= slots[s]
+    for s in size:
+        while turns[s] < round(slots[s]):
+            take(s)
+    assert {r.doc_id: r.taken for r in rows} == taken
+
+
+def test_mix_of_documents_with_clashing_or_no_rows(spark):
+    names = ["_id", "_size", "_times", "size", "times", "taken", "document", "col", "length"]
+    frame = documents(spark, ["one two", "three", None, "three"]).selectExpr("*", *(f"doc_id AS `{n}`" for n in names))
+    mixed = source_mix.mixed_documents(frame)
+    assert mixed.columns == frame.columns
+    assert sorted(r["_id"] for r in mixed.collect()) == [0, 1, 3]
+    assert source_mix.mix_sources(frame.limit(0)).collect() == source_mix.mixed_documents(frame.limit(0)).collect() == []
+
+
 def test_archives_give_back_every_page(spark, tmp_path):
     html = [None, "", "<p>é</p>" * 50, "<p>other</p>" * 90, "<p>é</p>" * 50, ""]
     pages = spark.createDataFrame([(i, f"http://x.example/{i} a", h) for i, h in enumerate(html)], "page_id long, url string, html string")
