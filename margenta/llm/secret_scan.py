@@ -341,13 +341,13 @@ def redact_documents(documents: DataFrame) -> DataFrame:
     schema, scanner = documents.schema, Scanner(RULES)
 
     def redact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            clean = [None if t is None else redacted(t, scanner) for t in batch.column("text").to_pylist()]
+        for batch in (whole.slice(at, 512) for whole in batches for at in range(0, whole.num_rows, 512)):
+            old = batch.column("text").to_pylist()
+            clean = [None if t is None else redacted(t, scanner) for t in old]
             columns = dict(zip(batch.schema.names, batch.columns))
             columns["text"] = pa.array(clean, batch.schema.field("text").type)
             if "n_chars" in columns:
-                same = zip(clean, batch.column("text").to_pylist(), batch.column("n_chars").to_pylist())
-                counts = [n if new == old else len(new) for new, old, n in same]
+                counts = [n if a == b else len(a) for a, b, n in zip(clean, old, batch.column("n_chars").to_pylist())]
                 columns["n_chars"] = pa.array(counts, batch.schema.field("n_chars").type)
             yield pa.RecordBatch.from_arrays(list(columns.values()), schema=batch.schema)
 

@@ -181,7 +181,8 @@ def mixed_documents(documents: DataFrame) -> DataFrame:
     # Whole rows are kept in one column, so their names cannot clash with those of the counts.
     whole = documents.select(F.struct("*").alias("document"))
     same = F.col("document.doc_id").eqNullSafe(F.col("doc_id")) & (word_count(F.col("document.text")) == F.col("size"))
-    return whole.join(times, same).select("document", F.explode(F.sequence(F.lit(1), "times"))).select("document.*")
+    # The counts hold a row per document, too many to broadcast.
+    return whole.join(times.hint("merge"), same).select("document", F.explode(F.sequence(F.lit(1), "times"))).select("document.*")
 
 
 def mix_sources_job(spark: SparkSession, folder: str) -> DataFrame:
