@@ -1,42 +1,34 @@
 """Monthly margin totals kept up to date load by load.
 
-Lines arrive in batches by UTC load date.  Each batch is merged into two
-stored tables under one folder:
+Lines arrive in batches by UTC load date.  Each batch is merged into two tables:
 
-* ``current/``: the current version of every line, partitioned by month;
-* ``monthly/v=<n>/``: version ``n`` of the monthly totals (one row per month).
+* ``current``: the current version of every line, a part per month;
+* ``monthly``: the totals, one row per month.
 
 A merge finds the stored versions of the batch's line ids, keeps the latest
-version of each id, rewrites only the months those versions touch, and
-recomputes the totals of exactly those months.  A month that loses all its
-lines keeps a tombstone row so that its partition is rewritten too.
-
-Two small markers make a stop safe: ``pending/`` records the months a batch
-will touch before anything is rewritten, and ``progress/`` records the batch
-once both tables are written.  A batch with a progress marker is never merged
-again; a batch that stopped half way is merged again with its pending months,
-which gives the same tables because every step is recomputed from stored state.
+version of each id, writes the months those versions touch anew, and
+recomputes the totals of exactly those months.  Both tables and the load time they
+are complete through change together, by publishing one record at the end:
+a merge that stops before has changed nothing and is simply run again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType
 
 from margenta.functions.measures import core_line, line_gp, sum_money, sum_where, tfa_line
 from margenta.functions.months import utc_date
+from margenta.plans.common import write_table
 from margenta.plans.quality import ConflictingVersions, current_lines
 from margenta.session import run_folder
 from margenta.sources import schema
+from margenta.sources.snapshots import Snapshots, Version
 from margenta.sources.tables import read_lines
 
-STATE = StructType(schema.MARGIN_LINES.fields + [StructField("_live", BooleanType())])
-MARKER = StructType([StructField("batch", StringType()), StructField("months", StringType()), StructField("version", LongType())])
-
 TOTAL_COLUMNS = [
     "period_month",
     "line_count",
@@ -65,39 +57,14 @@ def month_totals(current: DataFrame) -> DataFrame:
     )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether a stored dataset exists at ``path``."""
-    try:
-        spark.read.format("binaryFile").load(path).select("path").limit(1).collect()
-        return True
-    except AnalysisException as error:
-        if "PATH_NOT_FOUND" in str(error):
-            return False
-        raise
-
-
-def _markers(spark: SparkSession, root: str, kind: str) -> list:
-    path = f"{root}/{kind}"
-    if not _exists(spark, path):
-        return []
-    return spark.read.schema(MARKER).json(path).collect()
-
-
-def _write_marker(spark: SparkSession, root: str, kind: str, batch: str, months: list[str], version: int) -> None:
-    row = [(batch, ",".join(months), version)]
-    spark.createDataFrame(row, MARKER).coalesce(1).write.mode("overwrite").json(f"{root}/{kind}/batch={batch}")
-
-
 def merged_batches(spark: SparkSession, root: str) -> set[str]:
-    return {r["batch"] for r in _markers(spark, root, "progress")}
+    """Load dates (first_last) of all batches merged so far."""
+    return {v.facts["batch"] for v in Snapshots(spark, root).versions()}
 
 
-def monthly_table(spark: SparkSession, root: str) -> DataFrame | None:
-    done = _markers(spark, root, "progress")
-    if not done:
-        return None
-    version = max(r["version"] for r in done)
-    return spark.read.parquet(f"{root}/monthly/v={version}").select(*TOTAL_COLUMNS)
+def monthly_table(spark: SparkSession, root: str) -> DataFrame:
+    books = Snapshots(spark, root)
+    return books.read(books.latest(), "monthly", month_totals(spark.createDataFrame([], schema.MARGIN_LINES)).schema)
 
 
 def _checked_current(lines: DataFrame, existing: DataFrame | None = None) -> DataFrame:
@@ -109,68 +76,31 @@ def _checked_current(lines: DataFrame, existing: DataFrame | None = None) -> Dat
     return result.drop("_versions")
 
 
-def merge_batch(spark: SparkSession, root: str, batch: DataFrame, label: str) -> bool:
-    """Merge one batch of delivered lines; returns False when it was merged before."""
-    if label in merged_batches(spark, root):
-        return False
-    state_path = f"{root}/current"
-    has_state = _exists(spark, state_path)
-    state = spark.read.schema(STATE).parquet(state_path) if has_state else None
+def merge_batch(spark: SparkSession, root: str, batch: DataFrame, label: str) -> None:
+    """Merge delivered lines, all loaded later than those merged before."""
+    books = Snapshots(spark, root)
+    version = books.latest()
     incoming = _checked_current(batch.select(*schema.LINE_COLUMNS))
-    old = (
-        state.where("_live").join(incoming.select("line_id"), "line_id", "left_semi").select(*schema.LINE_COLUMNS)
-        if state is not None
-        else None
-    )
-    winners = _checked_current(incoming, old)
-    staged_winners = f"{run_folder(spark, 'upsert_stage')}/winners"
-    winners.write.parquet(staged_winners)
-    winners = spark.read.schema(schema.MARGIN_LINES).parquet(staged_winners)
-
-    touched = winners.select("period_month")
-    if old is not None:
-        touched = touched.union(old.select("period_month"))
-    months = sorted(r["period_month"] for r in touched.distinct().collect())
-    for marker in _markers(spark, root, "pending"):
-        if marker["batch"] == label and marker["months"]:
-            months = sorted(set(months) | set(marker["months"].split(",")))
-    _write_marker(spark, root, "pending", label, months, 0)
-
-    kept = (
-        state.where(F.col("period_month").isin(months) & F.col("_live"))
-        .join(winners.select("line_id"), "line_id", "left_anti")
-        .select(*STATE.fieldNames())
-        if state is not None
-        else spark.createDataFrame([], STATE)
-    )
-    fresh = winners.withColumn("_live", F.lit(True))
-    rebuilt = kept.unionByName(fresh)
-    live_months = rebuilt.select("period_month").distinct()
-    tombstones = (
-        spark.createDataFrame([(m,) for m in months], "period_month string")
-        .join(live_months, "period_month", "left_anti")
-        .select(*[F.lit(None).cast(f.dataType).alias(f.name) if f.name != "period_month" else F.col("period_month")
-                  for f in schema.MARGIN_LINES.fields], F.lit(False).alias("_live"))
-    )
-    staged_state = f"{run_folder(spark, 'upsert_stage')}/state"
-    rebuilt.unionByName(tombstones).write.parquet(staged_state)
-    (
-        spark.read.schema(STATE).parquet(staged_state)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("period_month")
-        .parquet(state_path)
-    )
-
-    current = spark.read.schema(STATE).parquet(state_path).where(F.col("period_month").isin(months) & F.col("_live"))
-    recomputed = month_totals(current)
-    previous = monthly_table(spark, root)
-    done = _markers(spark, root, "progress")
-    version = (max(r["version"] for r in done) + 1) if done else 1
-    merged = recomputed if previous is None else previous.where(~F.col("period_month").isin(months)).unionByName(recomputed)
-    merged.select(*TOTAL_COLUMNS).write.mode("overwrite").parquet(f"{root}/monthly/v={version}")
-    _write_marker(spark, root, "progress", label, months, version)
-    return True
+    stored = books.read(version, "current", schema.MARGIN_LINES)
+    old = stored.join(incoming.select("line_id"), "line_id", "left_semi")
+    moved = write_table(spark, incoming.withColumn("new", F.lit(True)).union(old.withColumn("new", F.lit(False))), "upsert_batch")
+    new = moved.where("new").drop("new")
+    touched = [r.period_month for r in moved.select("period_month").distinct().orderBy("period_month").collect()]
+
+    folders = dict(version.folders)
+    before = Version(0, {}, {f"current/{m}": folders.pop(f"current/{m}") for m in touched if f"current/{m}" in folders})
+    kept = books.read(before, "current", schema.MARGIN_LINES).join(new.select("line_id"), "line_id", "left_anti")
+    months = spark.createDataFrame(list(enumerate(touched)), "part int, period_month string")
+    rebuilt = kept.unionByName(new).join(F.broadcast(months), "period_month").select(*schema.LINE_COLUMNS, "part")
+    folder = books.write(rebuilt, "current", "part")
+    totals = month_totals(spark.read.schema(schema.MARGIN_LINES).parquet(folder))
+    left = {r.period_month for r in totals.select("period_month").collect()}
+    folders |= {f"current/{m}": f"{folder}/part={i}" for i, m in enumerate(touched) if m in left}
+
+    untouched = monthly_table(spark, root).join(F.broadcast(months), "period_month", "left_anti")
+    folders["monthly/all"] = books.write(untouched.unionByName(totals).coalesce(1), "monthly")
+    through = batch.agg(F.max(F.unix_micros("loaded_at"))).first()[0]
+    books.publish(Version(version.number + 1, {"batch": label, "through": str(through)}, folders))
 
 
 def load_dates(lines: DataFrame) -> list[dt.date]:
@@ -178,37 +108,30 @@ def load_dates(lines: DataFrame) -> list[dt.date]:
     return [r["d"] for r in lines.select(utc_date("loaded_at").alias("d")).distinct().orderBy("d").collect()]
 
 
-def merge_loads(spark: SparkSession, root: str, lines: DataFrame, first: dt.date, last: dt.date) -> bool:
-    """Merge the lines loaded from ``first`` to ``last`` (UTC dates) as one batch."""
-    day = utc_date("loaded_at")
-    batch = lines.where((day >= F.lit(first)) & (day <= F.lit(last)))
-    return merge_batch(spark, root, batch, f"{first.isoformat()}_{last.isoformat()}")
-
-
-def merged_through(spark: SparkSession, root: str) -> dt.date | None:
-    """The latest load date merged so far."""
-    return max((dt.date.fromisoformat(b.rpartition("_")[2]) for b in merged_batches(spark, root)), default=None)
-
-
 def monthly_totals_upsert(spark: SparkSession, lines: DataFrame, root: str, nightly: int = 3) -> DataFrame:
-    """Bring the monthly totals at ``root`` up to date with every load date of ``lines``.
+    """Bring the monthly totals at ``root`` up to date with every line loaded since the last merge.
 
-    Load dates up to the latest merged one are skipped.  The backlog before the last
-    ``nightly`` dates is merged as one batch, then each remaining date on its
-    own, as a nightly run would; the totals do not depend on the boundaries.
+    The backlog before the last ``nightly`` load dates is merged as one batch, then
+    each remaining date on its own, as a nightly run would; the totals do
+    not depend on the boundaries.
     """
-    through = merged_through(spark, root)
-    dates = [d for d in load_dates(lines) if through is None or d > through]
-    if dates:
-        backlog, recent = dates[:-nightly] if nightly else dates, dates[-nightly:] if nightly else []
-        if backlog:
-            merge_loads(spark, root, lines, backlog[0], backlog[-1])
-        for d in recent:
-            merge_loads(spark, root, lines, d, d)
-    table = monthly_table(spark, root)
-    if table is None:
-        return month_totals(lines.limit(0))
-    return table
+    books = Snapshots(spark, root)
+    version, lines = books.latest(), lines.select(*schema.LINE_COLUMNS)
+    if version.number:
+        through = F.timestamp_micros(F.lit(int(version.facts["through"])))
+        at_once = F.col("loaded_at") == through
+        # A load may have been delivered in part: of its last moment only the rows not yet stored are new.
+        rest = lines.where(at_once).subtract(books.read(version, "current", schema.MARGIN_LINES).where(at_once))
+        lines = lines.where(F.col("loaded_at") > through).union(rest)
+    dates = load_dates(lines)
+    at = max(0, len(dates) - nightly)
+    day = utc_date("loaded_at")
+    for part in [dates[:at], *([d] for d in dates[at:])]:
+        if not part:
+            continue
+        first, last = part[0], part[-1]
+        merge_batch(spark, root, lines.where(day.between(F.lit(first), F.lit(last))), f"{first}_{last}")
+    return monthly_table(spark, root)
 
 
 def monthly_totals_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:

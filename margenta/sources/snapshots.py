@@ -31,16 +31,19 @@ class Snapshots:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
 
-    def latest(self) -> Version:
-        """The version in force; number 0, without any part, if none was published."""
+    def versions(self) -> list[Version]:
+        """All published versions, oldest first."""
         try:
-            records = self.spark.read.schema(RECORD).json(f"{self.root}/records/*")
-            last = records.orderBy("version", ascending=False).first()
+            records = self.spark.read.schema(RECORD).json(f"{self.root}/records/*").orderBy("version").collect()
         except AnalysisException as error:
             if "PATH_NOT_FOUND" not in str(error):
                 raise
-            last = None
-        return Version(last.version, last.facts or {}, last.folders or {}) if last else Version()
+            return []
+        return [Version(r.version, r.facts or {}, r.folders or {}) for r in records]
+
+    def latest(self) -> Version:
+        """The version in force; number 0, without any part, if none was published."""
+        return max(self.versions(), key=lambda v: v.number, default=Version())
 
     def read(self, version: Version, table: str, schema: StructType) -> DataFrame:
         """All parts of a table as of a version."""
@@ -49,10 +52,10 @@ class Snapshots:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*folders).select(*schema.fieldNames())
 
-    def write(self, df: DataFrame, table: str) -> str:
+    def write(self, df: DataFrame, table: str, *partition_by: str) -> str:
         """Write data into a fresh folder; it counts once a published version names the folder."""
         folder = f"{self.root}/data/{table}/{uuid.uuid4().hex}"
-        df.write.parquet(folder)
+        df.write.partitionBy(*partition_by).parquet(folder)
         return folder
 
     def publish(self, version: Version) -> None:
