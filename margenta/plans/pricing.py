@@ -39,30 +39,40 @@ def price_realization_monthly_job(spark: SparkSession, tables_dir: str) -> DataF
     return price_realization_monthly(read_lines(spark, tables_dir))
 
 
-def tier_price_realization(lines: DataFrame) -> DataFrame:
-    """Realization by customer tier and month: which tiers get the deepest discounts."""
-    sums = (
-        realization_lines(lines)
-        .groupBy("period_month", "customer_tier")
-        .agg(F.count(F.lit(1)).alias("lines"), *realization_sums())
-    )
+def _realization_of(lines: DataFrame, segment: str) -> DataFrame:
+    """Realization per month and value of a column; a null value is one of its own."""
+    sums = realization_lines(lines).groupBy("period_month", segment).agg(F.count(F.lit(1)).alias("lines"), *realization_sums())
     opportunity = (F.col("suggested_revenue") - F.col("actual_revenue")).cast(MONEY)
     return sums.select(
         "period_month",
-        "customer_tier",
+        segment,
         F.col("lines").cast(LongType()),
         "actual_revenue",
         "suggested_revenue",
         opportunity.alias("gp_opportunity"),
         pct("actual_revenue", "suggested_revenue").alias("realization_pct"),
         pct(opportunity, "actual_revenue").alias("pct_revenue_left_on_table"),
-    ).orderBy("period_month", F.col("customer_tier").asc_nulls_last())
+    ).orderBy("period_month", F.col(segment).asc_nulls_last())
+
+
+def tier_price_realization(lines: DataFrame) -> DataFrame:
+    """Realization by customer tier and month: which tiers get the deepest discounts."""
+    return _realization_of(lines, "customer_tier")
 
 
 def tier_price_realization_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tier_price_realization(read_lines(spark, tables_dir))
 
 
+def price_realization_by_region(lines: DataFrame) -> DataFrame:
+    """Realization by pricing region, as stored, and month: where discounting concentrates."""
+    return _realization_of(lines, "price_branch_region").withColumnRenamed("price_branch_region", "region")
+
+
+def price_realization_by_region_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return price_realization_by_region(read_lines(spark, tables_dir))
+
+
 # DuckDB statements restating the reports above.
 _REALIZATION_LINES = f"{sql.CORE} AND sales_amt > 0 AND suggested_amt > 0"
 _REALIZATION_SUMS = f"sum(sales_amt) AS ar, sum(suggested_amt) AS sr, sum({sql.GP}) AS gp"
@@ -76,6 +86,14 @@ SELECT period_month, {_REALIZATION_COLUMNS}
 FROM (SELECT period_month, {_REALIZATION_SUMS} FROM margin_lines WHERE {_REALIZATION_LINES} GROUP BY ALL)
 """
 
+PRICE_REALIZATION_BY_REGION_SQL = f"""
+SELECT period_month, region, n AS lines, {sql.money('ar')} AS actual_revenue, {sql.money('sr')} AS suggested_revenue,
+       {sql.money('sr - ar')} AS gp_opportunity, {sql.pct('ar', 'sr')} AS realization_pct,
+       {sql.pct('sr - ar', 'ar')} AS pct_revenue_left_on_table
+FROM (SELECT period_month, price_branch_region AS region, count(*) AS n, {_REALIZATION_SUMS} FROM margin_lines
+      WHERE {_REALIZATION_LINES} GROUP BY ALL)
+"""
+
 TIER_PRICE_REALIZATION_SQL = f"""
 SELECT period_month, customer_tier, n AS lines, {sql.money('ar')} AS actual_revenue, {sql.money('sr')} AS suggested_revenue,
        {sql.money('sr - ar')} AS gp_opportunity, {sql.pct('ar', 'sr')} AS realization_pct,
