@@ -177,3 +177,20 @@ def test_zero_revenue_month_has_null_margin(spark):
     lines = make_lines(spark, [dict(sales_amt=100, cogs_amt=50), dict(sales_amt=-100, cogs_amt=-50)])
     row = margin_history(lines, months=1, as_of="2026-02-15").first()
     assert row.blended_margin_pct is None and row.tfa_drag_pp is None
+
+
+def test_profit_change_split_into_effects(spark):
+    from margenta.plans.effects import price_cost_volume_effects
+    from margenta.sources.periods import Periods
+
+    before, now = dict(period_month="2026-05"), dict(period_month="2026-06")
+    lines = make_lines(spark, [
+        before | dict(item_sn2="A", sales_amt=100, cogs_amt=60, sales_qty=10),
+        now | dict(item_sn2="A", sales_amt=150, cogs_amt=70, sales_qty=12),
+        before | dict(item_sn2="B", sales_amt=9, cogs_amt=4),
+        now | dict(item_sn2="C", sales_amt=8, cogs_amt=5),
+        before | dict(item_sn2="D", sales_amt=8, cogs_amt=5, sales_qty=None),
+        now | dict(item_sn2="D", sales_amt=9, cogs_amt=5),
+    ])
+    (row,) = price_cost_volume_effects(lines, Periods(current="2026-06", comparison="2026-05")).collect()
+    assert list(map(int, row[1:])) == [48, 87, 30, 2, 8, 3, -5, 1]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lines import make_lines
 from margenta.plans.customers import tier_migration
-from margenta.plans.quality import ConflictingVersions, current_lines, current_lines_job, load_margin_lines, quarantine_lines
+from margenta.plans.quality import ConflictingVersions, current_lines, current_lines_job, keep_current_lines, load_margin_lines, quarantine_lines
 from margenta.plans.upsert import merged_batches, monthly_totals_upsert
 from margenta.sources.snapshots import Snapshots
 from margenta.sources.periods import ControlTableError, control_periods
@@ -34,6 +34,18 @@ def test_current_lines_fails_on_conflicting_versions(spark, data_root):
         current_lines_job(spark, os.path.join(data_root, "odd"))
 
 
+def test_older_or_conflicting_deliveries_leave_the_current_table_alone(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    early, late = dt.datetime(2026, 3, 1), dt.datetime(2026, 3, 9)
+    first = keep_current_lines(spark, make_lines(spark, [dict(line_id=1, sales_amt=12, loaded_at=late)]), root).collect()
+    older = make_lines(spark, [dict(line_id=1, sales_amt=10, loaded_at=early)])
+    assert keep_current_lines(spark, older, root).collect() == first
+    with pytest.raises(ConflictingVersions):
+        keep_current_lines(spark, make_lines(spark, [dict(line_id=1, sales_amt=13, loaded_at=late)]), root)
+    both = keep_current_lines(spark, make_lines(spark, [dict(line_id=2, sales_amt=5, loaded_at=early)]), root)
+    assert sorted((r.line_id, int(r.sales_amt)) for r in both.collect()) == [(1, 12), (2, 5)]
+
+
 def test_load_rejects_missing_or_mistyped_columns(spark, sf001):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     lines = read_lines(spark, sf001)
