@@ -7,36 +7,28 @@ available, stops, and returns its final result as a batch DataFrame.
 
 * channel totals: a plain streaming aggregation (state: one row per month
   and channel);
-* placement alerts: running net GP per month, account and region with
-  ``applyInPandasWithState``; an alert fires once, when the running value
-  first falls below the threshold, in load order;
+* placement alerts: running net GP per month, account and region in load
+  order; an alert is given once, when the running value first falls below the
+  threshold, and put right if older lines arrive later (state: the placement
+  lines, a part per month);
 * daily revenue: per transaction date, lines split into on-time and late by
-  their own dates, in whatever order they arrive (state: one row per date).
+  their own dates, in whatever order they arrive (state: one row per date that
+  still awaits lines on time).
 """
 
 from __future__ import annotations
 
-from decimal import Decimal
+from functools import reduce
+from operator import and_
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import (
-    BooleanType,
-    DecimalType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampType,
-)
+from pyspark.sql.types import LongType
 
 from margenta.functions import sql_text as sql
 from margenta.functions.measures import LARGE_PLACEMENT_LOSS, MONEY, core_line, line_gp, pct, placement_line, sum_where
 from margenta.functions.months import utc_midnight
 from margenta.session import run_folder, table_path
-from margenta.sources import schema
 from margenta.streaming.sources import last_epoch, line_stream, run_until_caught_up, write_epoch
 
 
@@ -68,65 +60,83 @@ def streaming_channel_totals(
     )
 
 
-ALERT_STATE = StructType(
-    [
-        StructField("running_cents", LongType()),
-        StructField("alerted", BooleanType()),
-    ]
-)
-ALERT_OUTPUT = StructType(
-    [
-        StructField("period_month", StringType()),
-        StructField("parentname", StringType()),
-        StructField("region", StringType()),
-        StructField("alert_loaded_at", TimestampType()),
-        StructField("net_gp_at_alert", DecimalType(38, 2)),
-    ]
+GROUP = ["period_month", "parentname", "region"]
+PLACED = "period_month string, parentname string, region string, loaded_at timestamp, line_id long, gp decimal(38,2), epoch long, part string"
+ALERTS = (
+    "period_month string, parentname string, region string, alert_loaded_at timestamp, net_gp_at_alert decimal(38,2), epoch long"
 )
 
 
-def _alert_tracker(threshold_cents: int):
-    # Everything the tracker uses is local or from pandas and the standard
-    # library, so it is shipped to the Python workers by value.
-    def money(cents):
-        return None if cents is None else Decimal(int(cents)).scaleb(-2)
-
-    def track(key, frames, state):
-        running, alerted = state.get if state.exists else (0, False)
-        batch = pd.concat(list(frames), ignore_index=True).sort_values(["loaded_at", "line_id"], kind="stable")
-        path = running + batch["gp_cents"].fillna(0).astype("int64").cumsum().to_numpy()
-        below = (path < -threshold_cents).nonzero()[0]
-        state.update((int(path[-1]) if len(path) else running, alerted or bool(below.size)))
-        if below.size and not alerted:
-            first = int(below[0])
-            yield pd.DataFrame(
-                {
-                    "period_month": [key[0]],
-                    "parentname": [key[1]],
-                    "region": [key[2]],
-                    "alert_loaded_at": [pd.Timestamp(batch["loaded_at"].iloc[first]).to_pydatetime()],
-                    "net_gp_at_alert": [money(int(path[first]))],
-                }
-            )
-
-    return track
-
-
-def placement_alerts(lines: DataFrame, threshold: int = LARGE_PLACEMENT_LOSS) -> DataFrame:
-    """One row per placement group, emitted when its loss passes the threshold (works on a stream)."""
-    placed = lines.where(placement_line()).select(
+def placed_lines(lines: DataFrame) -> DataFrame:
+    """Gross profit of the tool-placement lines, with the folder part (one per month) that stores them."""
+    return lines.where(placement_line()).select(
         "period_month",
         "parentname",
-        "price_branch_region",
+        F.col("price_branch_region").alias("region"),
         "loaded_at",
         "line_id",
-        (line_gp() * 100).cast(LongType()).alias("gp_cents"),
+        F.coalesce(line_gp(), F.lit(0)).cast(MONEY).alias("gp"),
+        F.concat(F.lit("m"), F.coalesce("period_month", F.lit(""))).alias("part"),
     )
-    return placed.groupBy("period_month", "parentname", "price_branch_region").applyInPandasWithState(
-        _alert_tracker(threshold * 100), ALERT_OUTPUT, ALERT_STATE, "append", GroupStateTimeout.NoTimeout
+
+
+def first_losses(placed: DataFrame, threshold: int = LARGE_PLACEMENT_LOSS) -> DataFrame:
+    """Per placement group, when its running GP in load order first fell below -threshold, and the GP then.
+
+    Both are null for groups that never fell so low.
+    """
+    in_order = Window.partitionBy(*GROUP).orderBy("loaded_at", "line_id", "gp")
+    running = F.sum("gp").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast(MONEY)
+    event = F.when(F.col("running") < -threshold, F.struct("place", "loaded_at", "running"))
+    return (
+        placed.withColumn("place", F.row_number().over(in_order))
+        .withColumn("running", running)
+        .groupBy(*GROUP)
+        .agg(F.min(event).alias("event"))
+        .select(*GROUP, F.col("event.loaded_at").alias("alert_loaded_at"), F.col("event.running").alias("net_gp_at_alert"))
     )
 
 
+def latest_alerts(stored: DataFrame) -> DataFrame:
+    """What was last said about each group: its alert, or nulls if that was withdrawn."""
+    said = F.max_by(F.struct("alert_loaded_at", "net_gp_at_alert"), "epoch").alias("said")
+    return stored.groupBy(*GROUP).agg(said).select(*GROUP, "said.*")
+
+
+def same_group(left: DataFrame, right: DataFrame) -> F.Column:
+    """Rows of one placement group; nulls are values."""
+    return reduce(and_, [left[c].eqNullSafe(right[c]) for c in GROUP])
+
+
+def write_alerts(folder: str, threshold: int):
+    """A foreachBatch writer that stores each batch's placement lines and the alerts they change.
+
+    Groups that the batch adds lines to are followed again from their first
+    line, in load order, reading only the months concerned.  So an older file that arrives
+    late corrects an alert, or withdraws it (null columns), and all others are said once.
+    """
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
+        write_epoch(f"{folder}/lines", "part")(placed_lines(batch), epoch)
+        placed = spark.read.schema(PLACED).parquet(f"{folder}/lines").where(F.col("epoch") <= epoch)
+        arrived = placed.where(F.col("epoch") == epoch)
+        parts = [r["part"] for r in arrived.select("part").distinct().collect()]
+        touched = arrived.select(*GROUP).distinct()
+        months = placed.where(F.col("part").isin(parts))
+        found = first_losses(months.join(touched, same_group(months, touched), "left_semi"), threshold)
+        if epoch:
+            said = latest_alerts(spark.read.schema(ALERTS).parquet(f"{folder}/output").where(F.col("epoch") < epoch))
+        else:
+            said = spark.createDataFrame([], ALERTS).drop("epoch")
+        changed = ~found["alert_loaded_at"].eqNullSafe(said["alert_loaded_at"]) | ~found["net_gp_at_alert"].eqNullSafe(
+            said["net_gp_at_alert"]
+        )
+        write_epoch(f"{folder}/output")(found.join(said, same_group(found, said), "left").where(changed).select(found["*"]), epoch)
+
+    return write
+
+
 def streaming_placement_alerts(
     spark: SparkSession,
     source: str,
@@ -136,57 +146,75 @@ def streaming_placement_alerts(
 ) -> DataFrame:
     """Alert once per month, account and region when running tool GP falls below -threshold.
 
-    The stored stream output holds each alert once.  The group's GP over all
-    lines that have arrived is added when the alerts are read.
+    The group's GP over all lines that have arrived is added when the alerts are read.
     """
-    alerts = placement_alerts(line_stream(spark, source, max_files_per_trigger), threshold)
-    writer = alerts.writeStream.outputMode("append").foreachBatch(write_epoch(f"{folder}/output"))
+    writer = line_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(write_alerts(folder, threshold))
     run_until_caught_up(writer, f"{folder}/checkpoint")
-    stored = spark.read.schema(StructType(ALERT_OUTPUT.fields + [StructField("epoch", LongType())])).parquet(
-        f"{folder}/output"
-    )
-    group = ["period_month", "parentname", "price_branch_region"]
-    totals = (
-        spark.read.schema(schema.MARGIN_LINES).parquet(source)
-        .where(placement_line())
-        .groupBy(*[F.col(c).alias(f"_{c}") for c in group])
-        .agg(F.coalesce(F.sum(line_gp()), F.lit(0)).cast(MONEY).alias("final_net_gp"))
-    )
-    same = (
-        F.col("period_month").eqNullSafe(F.col("_period_month"))
-        & F.col("parentname").eqNullSafe(F.col("_parentname"))
-        & F.col("region").eqNullSafe(F.col("_price_branch_region"))
-    )
-    return stored.join(totals, same).select(*ALERT_OUTPUT.fieldNames(), "final_net_gp")
+    alerts = latest_alerts(spark.read.schema(ALERTS).parquet(f"{folder}/output")).where("alert_loaded_at IS NOT NULL")
+    placed = spark.read.schema(PLACED).parquet(f"{folder}/lines")
+    totals = placed.groupBy(*GROUP).agg(F.sum("gp").cast(MONEY).alias("final_net_gp"))
+    return alerts.join(totals, same_group(alerts, totals)).select(alerts["*"], "final_net_gp")
 
 
-def on_time(lateness_days: int) -> F.Column:
-    """A line is on time when loaded before midnight UTC of txn_date + lateness + 1 day."""
-    deadline = utc_midnight(F.date_add("txn_date", lateness_days + 1))
-    return F.col("loaded_at") < deadline
+DAYS = (
+    "txn_date date, lines long, revenue decimal(38,2), on_time_revenue decimal(38,2), late_revenue decimal(38,2), "
+    "late_lines long, clock timestamp, is_open boolean, epoch long"
+)
+SUMS = ["lines", "revenue", "on_time_revenue", "late_revenue", "late_lines"]
+
+
+def deadline(lateness_days: int) -> F.Column:
+    """Midnight UTC of txn_date + lateness + 1 day: lines loaded before it are on time, and then the day closes."""
+    return utc_midnight(F.date_add("txn_date", lateness_days + 1))
 
 
 def daily_revenue(lines: DataFrame, lateness_days: int = 3) -> DataFrame:
-    """Revenue per transaction date, on-time and late apart (works on a stream or a table).
+    """Revenue per transaction date, on-time and late apart, and the latest load time as ``clock``.
 
     Whether a line is late follows from its own dates, so lines count the same
-    in whatever order they arrive, and none is dropped.
+    in whatever order they arrive.  A last row without a date sums up all others.
     """
-    timely = on_time(lateness_days)
+    timely = F.col("loaded_at") < deadline(lateness_days)
     amount = F.coalesce("sales_amt", F.lit(0))
     return (
         lines.where(F.col("txn_date").isNotNull())
-        .groupBy("txn_date")
+        .withColumns({"timely": timely, "amount": amount})
+        .rollup("txn_date")
         .agg(
             F.count(F.lit(1)).alias("lines"),
-            F.sum(amount).cast(MONEY).alias("revenue"),
-            F.sum(F.when(timely, amount).otherwise(0)).cast(MONEY).alias("on_time_revenue"),
-            F.sum(F.when(timely, 0).otherwise(amount)).cast(MONEY).alias("late_revenue"),
-            F.count(F.when(~timely, 1)).alias("late_lines"),
+            F.sum("amount").cast(MONEY).alias("revenue"),
+            F.sum(F.when(F.col("timely"), F.col("amount")).otherwise(0)).cast(MONEY).alias("on_time_revenue"),
+            F.sum(F.when(F.col("timely"), 0).otherwise(F.col("amount"))).cast(MONEY).alias("late_revenue"),
+            F.count(F.when(~F.col("timely"), 1)).alias("late_lines"),
+            F.max("loaded_at").alias("clock"),
         )
     )
 
 
+def add_up(days: DataFrame) -> DataFrame:
+    """One row per date from several with partial sums."""
+    return days.groupBy("txn_date").agg(*[F.sum(c).cast(days.schema[c].dataType).alias(c) for c in SUMS], F.max("clock").alias("clock"))
+
+
+def write_days(output: str, lateness_days: int):
+    """A foreachBatch writer that adds each batch to the days still open and closes those whose lateness has passed.
+
+    A closed day is written once and not read again by later batches; lines
+    that arrive for it afterwards are written apart, as further closed rows of that day.
+    """
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        days = daily_revenue(batch, lateness_days)
+        if epoch:
+            before = batch.sparkSession.read.schema(DAYS).parquet(output).where((F.col("epoch") == epoch - 1) & F.col("is_open"))
+            days = add_up(days.union(before.select(*days.columns)))
+        # A few rows, one per date.  The row without a date stays open and hands on the clock.
+        now = F.max("clock").over(Window.partitionBy())
+        write_epoch(output)(days.withColumn("is_open", F.coalesce(deadline(lateness_days) > now, F.lit(True))), epoch)
+
+    return write
+
+
 def streaming_daily_revenue(
     spark: SparkSession,
     source: str,
@@ -196,12 +224,14 @@ def streaming_daily_revenue(
 ) -> DataFrame:
     """Daily revenue by transaction date, late arrivals counted apart from on-time ones.
 
-    The stream keeps one row of sums per date.
+    The stream hands on one row of sums per date that is still open.
     """
-    totals = daily_revenue(line_stream(spark, source, max_files_per_trigger), lateness_days)
-    writer = totals.writeStream.outputMode("complete").foreachBatch(write_epoch(f"{folder}/output"))
+    output = f"{folder}/output"
+    writer = line_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(write_days(output, lateness_days))
     run_until_caught_up(writer, f"{folder}/checkpoint")
-    return last_epoch(spark.read.parquet(f"{folder}/output")).drop("epoch")
+    stored = spark.read.schema(DAYS).parquet(output).where("txn_date IS NOT NULL")
+    still_open = last_epoch(stored).where("is_open")
+    return add_up(stored.where("NOT is_open").unionByName(still_open)).select("txn_date", *SUMS)
 
 
 def streaming_channel_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:

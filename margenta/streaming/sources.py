@@ -31,8 +31,8 @@ def line_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
     return reader.parquet(source)
 
 
-def write_epoch(output: str):
-    """A foreachBatch writer storing each micro-batch under its own epoch partition.
+def write_epoch(output: str, *parts: str):
+    """A foreachBatch writer storing each micro-batch under its own epoch partition, cut further by ``parts``.
 
     Replaying an epoch after a restart rewrites only that epoch's partition,
     so the stored result never counts a batch twice.
@@ -43,7 +43,7 @@ def write_epoch(output: str):
             batch.withColumn("epoch", F.lit(epoch))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("epoch")
+            .partitionBy("epoch", *parts)
             .parquet(output)
         )
 

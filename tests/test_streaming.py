@@ -29,17 +29,18 @@ def deliveries(spark, sf001):
     return folder, len(quarters)
 
 
+def _link(source, inbox, i):
+    for name in os.listdir(source):
+        if name.endswith(".parquet") and not os.path.exists(f"{inbox}/{i:03d}-{name}"):
+            os.link(f"{source}/{name}", f"{inbox}/{i:03d}-{name}")
+
+
 def _arrive(folder, upto):
     """Move the first ``upto`` delivered files into the watched folder (made up for the test)."""
     inbox = f"{folder}/inbox"
     os.makedirs(inbox, exist_ok=True)
     for i in range(upto):
-        src = f"{folder}/staging/{i:03d}"
-        for name in os.listdir(src):
-            if name.endswith(".parquet"):
-                target = f"{inbox}/{i:03d}-{name}"
-                if not os.path.exists(target):
-                    os.link(f"{src}/{name}", target)
+        _link(f"{folder}/staging/{i:03d}", inbox, i)
     return inbox
 
 
@@ -62,10 +63,7 @@ def test_days_count_every_line_when_the_newest_file_arrives_first(spark, sf001,
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     job, statement = CASES["days"]
     for i in reversed(range(count)):
-        source = f"{folder}/staging/{i:03d}"
-        for name in os.listdir(source):
-            if name.endswith(".parquet"):
-                os.link(f"{source}/{name}", f"{inbox}/{i:03d}-{name}")
+        _link(f"{folder}/staging/{i:03d}", inbox, i)
         if i in (count - 1, 0):
             result = job(spark, inbox, out, max_files_per_trigger=1)
             result.collect()
@@ -81,17 +79,25 @@ def test_stored_alerts_hold_each_alert_once(spark, deliveries):
     assert stored.count() == stored.select("period_month", "parentname", "region").distinct().count() == alerts > 0
 
 
-@pytest.mark.parametrize("factory", [lambda: jobs._alert_tracker(50000)])
-def test_stateful_functions_ship_without_the_package(factory, tmp_path):
-    """Executors need not have this package installed to run the stateful functions."""
-    import subprocess
-    import sys
+def test_alerts_are_put_right_when_older_files_arrive_later(spark, sf001, deliveries):
+    folder, count = deliveries
+    inbox = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    job, statement = CASES["alerts"]
+    for i in reversed(range(count)):
+        _link(f"{folder}/staging/{i:03d}", inbox, i)
+        if i in (count // 2, 0):
+            result = job(spark, inbox, out, max_files_per_trigger=1)
+            result.collect()
+    assert oracle.diff(oracle.rows_of_spark(result), oracle.rows_of_duck(oracle.duck(sf001), statement)) == ""
 
-    from pyspark import cloudpickle
 
-    blob = tmp_path / "tracker.pkl"
-    blob.write_bytes(cloudpickle.dumps(factory()))
-    code = f"import pickle; f = pickle.loads(open({str(blob)!r}, 'rb').read()); assert callable(f)"
-    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
-    done = subprocess.run([sys.executable, "-c", code], cwd=tmp_path, env=env, capture_output=True, text=True)
-    assert done.returncode == 0, done.stderr
+def test_closed_days_leave_the_state(spark, deliveries):
+    folder, count = deliveries
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    jobs.streaming_daily_revenue(spark, _arrive(folder, count), out, max_files_per_trigger=1).collect()
+    stored = spark.read.parquet(f"{out}/output")
+    rows = stored.groupBy("epoch").agg(F.count(F.when(F.col("is_open") & F.col("txn_date").isNotNull(), 1)).alias("n")).collect()
+    assert len(rows) == count and max(r["n"] for r in rows) <= 5
+    closed = stored.where("NOT is_open")
+    assert closed.select("txn_date").distinct().count() > 100
