@@ -12,11 +12,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StringType
+from pyspark.sql.types import LongType
 
 from margenta.functions.measures import (
     LARGE_PLACEMENT_LOSS,
-    MONEY,
+    PLACEMENT_GL_CODE,
     line_gp,
     per_day,
     placement_line,
@@ -45,13 +45,22 @@ OUTPUT = [
 ]
 
 
-def _money_sums(gp_col: str | None = None) -> list:
-    gp = F.col(gp_col) if gp_col else line_gp()
-    return [
-        sum_money("sales_amt" if gp_col is None else "tfa_revenue").alias("tfa_revenue"),
-        sum_money("cogs_amt" if gp_col is None else "tfa_cogs").alias("tfa_cogs"),
-        sum_money(gp).alias("tfa_gp"),
-    ]
+KINDS = ["GL_CATEGORY", "PLACEMENT_SEGMENT", "LARGE_PLACEMENT"]
+GRAIN = ["record_type", "period_month", "gl_code", "placement_segment", "customer", "customer_type", "region"]
+#: Parts that the large placements of a period are ranked in before those left are ranked together.
+_PARTS = 256
+
+
+def _lowest(rows: DataFrame, top_n: int, *keys: str | F.Column) -> DataFrame:
+    """All rows but the large placements beyond the ``top_n`` lowest of each period and ``keys``."""
+    rank = Window.partitionBy("record_type", "period_month", *keys).orderBy(
+        F.col("tfa_gp").asc(),
+        F.col("customer").asc_nulls_last(),
+        F.col("customer_type").asc_nulls_last(),
+        F.col("region").asc_nulls_last(),
+    )
+    kept = (F.col("record_type") != F.lit("LARGE_PLACEMENT")) | (F.col("_rank") <= top_n)
+    return rows.withColumn("_rank", F.row_number().over(rank)).where(kept).drop("_rank")
 
 
 def tool_detail(
@@ -62,120 +71,75 @@ def tool_detail(
     top_n: int = 20,
     lookback_months: int = 12,
 ) -> DataFrame:
-    in_periods = lines.where(periods.in_periods())
-    tfa = in_periods.where(tfa_line())
-    days = F.broadcast(period_days(lines, periods))
-
-    categories = (
-        tfa.groupBy("period_month", "gl_code")
-        .agg(F.count_distinct("parentname").alias("customer_count"), *_money_sums())
-        .withColumn("record_type", F.lit("GL_CATEGORY"))
-    )
+    """All three kinds of rows, from one aggregate per ledger category, account, channel and region.
 
-    placed = (
-        tfa.where(placement_line())
-        .groupBy("period_month", "parentname", "customer_type", "price_branch_region")
+    Each of its rows counts towards its category and, if it is a placement with a
+    known GP, towards its segment and, if large, as a row of its own.
+    """
+    totals = (
+        lines.where(periods.in_periods() & tfa_line())
+        .groupBy("period_month", "gl_code", "parentname", "customer_type", F.col("price_branch_region").alias("region"))
         .agg(
             sum_money("sales_amt").alias("tfa_revenue"),
             sum_money("cogs_amt").alias("tfa_cogs"),
             sum_money(line_gp()).alias("tfa_gp"),
         )
-        .where(F.col("tfa_gp").isNotNull())
-        .withColumn(
-            "placement_segment",
-            F.when(F.col("tfa_gp") < F.lit(-threshold), F.lit("Large"))
-            .when(F.col("tfa_gp") < F.lit(0), F.lit("Small"))
-            .otherwise(F.lit("No Loss")),
-        )
     )
-
-    segments = (
-        placed.groupBy("period_month", "placement_segment")
+    size = (
+        F.when(F.col("tfa_gp") < F.lit(-threshold), F.lit("Large"))
+        .when(F.col("tfa_gp") < F.lit(0), F.lit("Small"))
+        .when(F.col("tfa_gp").isNotNull(), F.lit("No Loss"))
+    )
+    placed = (F.col("gl_code") == F.lit(PLACEMENT_GL_CODE)) & F.col("size").isNotNull()
+    kinds = F.when(placed & (F.col("size") == "Large"), F.array(*map(F.lit, KINDS))).when(placed, F.array(*map(F.lit, KINDS[:2])))
+
+    def only(kind: str, column: str) -> F.Column:
+        return F.when(F.col("record_type") == F.lit(kind), F.col(column))
+
+    detail = (
+        totals.withColumn("size", size)
+        .withColumn("record_type", F.explode(F.coalesce(kinds, F.array(F.lit(KINDS[0])))))
+        .select(
+            "record_type",
+            "period_month",
+            only("GL_CATEGORY", "gl_code").alias("gl_code"),
+            only("PLACEMENT_SEGMENT", "size").alias("placement_segment"),
+            only("LARGE_PLACEMENT", "parentname").alias("customer"),
+            only("LARGE_PLACEMENT", "customer_type").alias("customer_type"),
+            only("LARGE_PLACEMENT", "region").alias("region"),
+            "parentname",
+            "tfa_revenue",
+            "tfa_cogs",
+            "tfa_gp",
+        )
+        .groupBy(*GRAIN)
         .agg(
             F.count_distinct("parentname").alias("customer_count"),
-            sum_money("tfa_revenue").alias("tfa_revenue"),
-            sum_money("tfa_cogs").alias("tfa_cogs"),
-            sum_money("tfa_gp").alias("tfa_gp"),
+            *[sum_money(c).alias(c) for c in ("tfa_revenue", "tfa_cogs", "tfa_gp")],
         )
-        .withColumn("record_type", F.lit("PLACEMENT_SEGMENT"))
-    )
-
-    rank = Window.partitionBy("period_month").orderBy(
-        F.col("tfa_gp").asc(),
-        F.col("parentname").asc_nulls_last(),
-        F.col("customer_type").asc_nulls_last(),
-        F.col("price_branch_region").asc_nulls_last(),
-    )
-    largest = (
-        placed.where(F.col("placement_segment") == F.lit("Large"))
-        .withColumn("_rank", F.row_number().over(rank))
-        .where(F.col("_rank") <= top_n)
-        .drop("_rank")
-    )
-    earlier = lines.where(months_before(periods.months(), lookback_months))
-    largest = _mark_new_accounts(earlier, largest, lookback_months)
-    largest = largest.select(
-        "period_month",
-        F.col("parentname").alias("customer"),
-        "customer_type",
-        F.col("price_branch_region").alias("region"),
-        F.when(F.col("parentname").isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast(LongType()).alias("customer_count"),
-        "tfa_revenue",
-        "tfa_cogs",
-        "tfa_gp",
-        "is_new_customer",
-        F.lit("LARGE_PLACEMENT").alias("record_type"),
-    )
-
-    stacked = categories.unionByName(segments, allowMissingColumns=True).unionByName(
-        largest, allowMissingColumns=True
-    )
-    stacked = stacked.join(days, "period_month")
-    stacked = with_labels(stacked, periods)
-    return stacked.select(
-        F.col("record_type"),
-        F.col("period_label"),
-        F.col("period_month"),
-        F.col("gl_code").cast(StringType()),
-        F.col("placement_segment").cast(StringType()),
-        F.col("customer").cast(StringType()),
-        F.col("customer_type").cast(StringType()),
-        F.col("region").cast(StringType()),
-        F.col("customer_count").cast(LongType()),
-        F.col("tfa_revenue").cast(MONEY),
-        F.col("tfa_cogs").cast(MONEY),
-        F.col("tfa_gp").cast(MONEY),
-        per_day("tfa_gp", "period_days").alias("tfa_gp_per_day"),
-        F.col("is_new_customer").cast(BooleanType()),
     )
-
-
-def _mark_new_accounts(lines: DataFrame, largest: DataFrame, lookback_months: int) -> DataFrame:
-    """Flag accounts with no placement line in the ``lookback_months`` before the period.
-
-    Only the few ranked placements are checked: their accounts are semi-joined
-    to the placement lines, so the look-back scan never grows a shuffle of all lines.
-    """
-    wanted = largest.select("parentname", month_index("period_month").alias("_idx")).where(
-        F.col("parentname").isNotNull()
-    )
-    history = (
-        lines.where(placement_line() & F.col("parentname").isNotNull())
-        .select("parentname", month_index("period_month").alias("_line_idx"))
-        .where(F.col("_line_idx").isNotNull())
-        .join(F.broadcast(wanted.select("parentname").distinct()), "parentname", "left_semi")
-        .distinct()
-    )
-    seen = (
-        wanted.join(history, "parentname")
-        .where((F.col("_line_idx") < F.col("_idx")) & (F.col("_line_idx") >= F.col("_idx") - lookback_months))
-        .select("parentname", "_idx")
-        .distinct()
-        .withColumn("_seen", F.lit(True))
+    detail = _lowest(_lowest(detail, top_n, F.pmod(F.hash("customer", "region"), F.lit(_PARTS))), top_n)
+    detail = _mark_new_accounts(lines.where(months_before(periods.months(), lookback_months)), detail, lookback_months)
+    detail = with_labels(detail.join(F.broadcast(period_days(lines, periods)), "period_month"), periods)
+    return detail.withColumns(
+        {
+            "customer_count": F.col("customer_count").cast(LongType()),
+            "tfa_gp_per_day": per_day("tfa_gp", "period_days"),
+        }
+    ).select(*OUTPUT)
+
+
+def _mark_new_accounts(earlier: DataFrame, detail: DataFrame, lookback_months: int) -> DataFrame:
+    """Flag large placements of accounts without a placement line in the ``lookback_months`` before."""
+    placed = (
+        earlier.where(placement_line() & F.col("parentname").isNotNull())
+        .groupBy(F.col("parentname").alias("customer"))
+        .agg(F.collect_set(month_index("period_month")).alias("_months"))
     )
+    month = month_index("period_month")
+    before = F.exists("_months", lambda m: (m < month) & (m >= month - lookback_months))
     return (
-        largest.withColumn("_idx", month_index("period_month"))
-        .join(seen, ["parentname", "_idx"], "left")
-        .withColumn("is_new_customer", F.col("_seen").isNull())
-        .drop("_idx", "_seen")
+        detail.join(placed, "customer", "left")
+        .withColumn("is_new_customer", F.when(F.col("record_type") == F.lit("LARGE_PLACEMENT"), ~F.coalesce(before, F.lit(False))))
+        .drop("_months")
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType
 
 from margenta.functions import sql_text as sql
-from margenta.functions.measures import MONEY, core_line, pct, round_money
+from margenta.functions.measures import LARGE_PLACEMENT_LOSS, MONEY, core_line, line_gp, pct, placement_line, round_money
 from margenta.functions.months import month_index, well_formed
 from margenta.operators.placements import account_month_core, all_month_placements
 from margenta.plans.tools import revenue_status
@@ -27,6 +27,56 @@ def last_month_index(lines: DataFrame) -> int | None:
     return None if row is None else row["m"]
 
 
+def placement_tool_mix(lines: DataFrame, threshold: int = LARGE_PLACEMENT_LOSS, months: int = 3) -> DataFrame:
+    """Item groups placed in large tool placements per month, and what the accounts bought afterwards.
+
+    A line's cost is what its tools cost beyond what was charged for them.
+    ``revenue_after`` is the core revenue of the item's accounts in the next
+    ``months`` months, each account counted once.
+    """
+    cost = F.sum(F.coalesce(-line_gp(), F.lit(0))).cast(MONEY)
+    placement = Window.partitionBy("period_month", "parentname", "price_branch_region")
+    placed = (
+        lines.where(placement_line() & well_formed() & F.col("parentname").isNotNull())
+        .groupBy("period_month", "parentname", "price_branch_region", "item_sn2")
+        .agg(cost.alias("cost"))
+        .withColumn("_placement_cost", F.sum("cost").over(placement))
+        .where(F.col("_placement_cost") > threshold)
+        .withColumn("month_idx", month_index())
+    )
+    # A month's core revenue counts for the placements of each of the months before it.
+    after = (
+        account_month_core(lines, placed)
+        .withColumn("month_idx", F.explode(F.sequence(F.col("month_idx") - months, F.col("month_idx") - 1)))
+        .groupBy("parentname", "month_idx")
+        .agg(F.sum("core_revenue").alias("revenue"))
+    )
+    items = (
+        placed.groupBy("period_month", "month_idx", "item_sn2", "parentname")
+        .agg(F.count(F.lit(1)).alias("placements"), F.sum("cost").alias("cost"))
+        .join(after, ["parentname", "month_idx"], "left")
+        .groupBy("period_month", "month_idx", "item_sn2")
+        .agg(
+            F.sum("placements").cast(LongType()).alias("placements"),
+            F.count(F.lit(1)).cast(LongType()).alias("accounts"),
+            F.sum("cost").cast(MONEY).alias("tool_cost"),
+            F.coalesce(F.sum("revenue"), F.lit(0)).cast(MONEY).alias("revenue_after"),
+        )
+    )
+    totals = placed.groupBy("period_month").agg(F.sum("cost").cast(MONEY).alias("_total"))
+    observed = F.least(F.lit(months), F.lit(last_month_index(lines)) - F.col("month_idx"))
+    return items.join(totals, "period_month").select(
+        "period_month",
+        "item_sn2",
+        "placements",
+        "accounts",
+        "tool_cost",
+        pct("tool_cost", "_total").alias("cost_share_pct"),
+        "revenue_after",
+        observed.cast(IntegerType()).alias("months_after"),
+    )
+
+
 def tfa_conversion_all_months(lines: DataFrame) -> DataFrame:
     """Conversion status of every month's large placements against the calendar month before."""
     placed = all_month_placements(lines, named_only=False)
@@ -205,6 +255,10 @@ def placement_region_spread_job(spark: SparkSession, tables_dir: str) -> DataFra
     return placement_region_spread(read_lines(spark, tables_dir))
 
 
+def placement_tool_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return placement_tool_mix(read_lines(spark, tables_dir))
+
+
 def tfa_conversion_all_months_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tfa_conversion_all_months(read_lines(spark, tables_dir))
 
@@ -288,3 +342,19 @@ LEFT JOIN k o ON o.parentname = p.parentname AND o.period_month = p.period_month
      AND o.price_branch_region IS NOT DISTINCT FROM p.price_branch_region
 WHERE m.price_branch_region IS DISTINCT FROM p.price_branch_region
 """
+
+PLACEMENT_TOOL_MIX_SQL = f"""
+WITH l AS (SELECT period_month, {_IDX} AS idx, parentname, price_branch_region AS region, item_sn2,
+                  coalesce(cogs_amt - sales_amt, 0) AS cost FROM margin_lines
+           WHERE is_tfa IS TRUE AND gl_code = 'FASTENER TOOLS' AND parentname IS NOT NULL AND {sql.WELL_FORMED}),
+p AS (SELECT *, sum(cost) OVER (PARTITION BY period_month, parentname, region) AS placed FROM l),
+i AS (SELECT period_month, idx, item_sn2, count(DISTINCT (parentname, coalesce(region, '-'))) AS placements,
+             count(DISTINCT parentname) AS accounts, sum(cost) AS cost FROM p WHERE placed > 500 GROUP BY ALL),
+c AS ({_CORE}),
+a AS (SELECT d.idx, d.item_sn2, sum(c.rev) AS rev FROM (SELECT DISTINCT idx, item_sn2, parentname FROM p WHERE placed > 500) d
+      JOIN c ON c.parentname = d.parentname AND c.idx BETWEEN d.idx + 1 AND d.idx + 3 GROUP BY ALL)
+SELECT period_month, i.item_sn2, placements, accounts, {sql.money('cost')} AS tool_cost,
+       {sql.pct('cost', 'sum(cost) OVER (PARTITION BY period_month)')} AS cost_share_pct,
+       {sql.money('coalesce(a.rev, 0)')} AS revenue_after, CAST(least(3, {_LAST} - i.idx) AS INT) AS months_after
+FROM i LEFT JOIN a ON a.idx = i.idx AND a.item_sn2 IS NOT DISTINCT FROM i.item_sn2
+"""

@@ -8,7 +8,7 @@ a hash aggregate per (month, item) is already bounded and spills to disk.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -21,14 +21,18 @@ DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10000
 
 
-def approx_distinct_products(lines: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct item groups per account and month, with the exact line count."""
+def approx_distinct_products(lines: DataFrame, precision: int = 12) -> DataFrame:
+    """Estimated distinct item groups per account and month, with the exact line count.
+
+    Most accounts buy few items a month, so the sketches are of the kind that
+    starts as a short list and grows to at most ``2 ** precision`` registers.
+    """
     return (
         lines.where(F.col("parentname").isNotNull())
         .groupBy("parentname", "period_month")
         .agg(
             F.count(F.lit(1)).cast(LongType()).alias("lines"),
-            F.approx_count_distinct("item_sn2", rsd).cast(LongType()).alias("est_products"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("item_sn2", precision)).cast(LongType()).alias("est_products"),
         )
     )
 
@@ -74,15 +78,21 @@ def approx_top_items(lines: DataFrame, min_share_pct: int = 1) -> DataFrame:
 def price_outlier_lines(lines: DataFrame, high: float = 1.5, low: float = 0.5) -> DataFrame:
     """Core lines priced far from their item's lower-median unit price in that month.
 
-    The lower median is the value at position ceil(n/2), which is what
-    ``percentile_disc(0.5)`` returns; it aggregates counts per distinct price,
-    so no group's lines are sorted in one task.
+    The lower median is the value at position ceil(n/2).  Lines are counted per
+    price first, and the running counts of an item's prices lead to it, in a window that can spill.
     """
     cand = lines.where(
         core_line() & F.col("item_sn2").isNotNull() & (F.col("sales_amt") > 0) & (F.col("sales_qty") > 0)
     ).withColumn("unit_price", F.col("sales_amt").cast("double") / F.col("sales_qty").cast("double"))
-    medians = cand.groupBy("item_sn2", "period_month").agg(
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY unit_price)").alias("median_unit_price")
+    item = Window.partitionBy("item_sn2", "period_month")
+    upto = F.sum("_n").over(item.orderBy("unit_price").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    medians = (
+        cand.groupBy("item_sn2", "period_month", "unit_price")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .select("item_sn2", "period_month", F.col("unit_price").alias("median_unit_price"), "_n", upto.alias("_upto"),
+                F.ceil(F.sum("_n").over(item) / 2).alias("_middle"))
+        .where((F.col("_upto") >= F.col("_middle")) & (F.col("_upto") - F.col("_n") < F.col("_middle")))
+        .select("item_sn2", "period_month", "median_unit_price")
     )
     flagged = cand.join(medians, ["item_sn2", "period_month"]).where(
         (F.col("unit_price") > F.col("median_unit_price") * high) | (F.col("unit_price") < F.col("median_unit_price") * low)

@@ -6,7 +6,9 @@ from decimal import Decimal
 
 from pyspark.sql.types import DateType, DecimalType, LongType, StringType, StructField, StructType, TimestampType
 
+from margenta.plans.delivery import nightly_report_run
 from margenta.plans.requests import report_request_usage, request_arguments
+from margenta.plans.tools import tfa_analysis_job
 from margenta.sources import schema
 from margenta.sources.json_sink import json_records
 
@@ -75,3 +77,17 @@ def test_usage_counts_clamped_defaulted_and_unusable(spark):
     assert (rows["margin_history"].requests, rows["margin_history"].clamped, rows["margin_history"].defaulted) == (2, 1, 1)
     assert rows["top_customers"].clamped == 1 and rows["product_performance"].clamped == 0
     assert rows["account_history"].unusable == 1
+
+
+def test_nightly_run_writes_every_report(spark, sf001):
+    manifest = {r.report: r for r in nightly_report_run(spark, sf001, "2026-06-27").collect()}
+    assert len(manifest) == 12
+    for report in manifest.values():
+        assert spark.read.json(report.path).count() == report.rows > 0
+    shown = {r.report: r.rows for r in manifest.values()}
+    assert (shown["margin_summary"], shown["top_customers"], shown["report_config"]) == (2, 20, 1)
+    assert shown["tfa_analysis"] == tfa_analysis_job(spark, sf001).count()
+    one = manifest["margin_bridge"]
+    # A Saturday, and the settings say that nothing goes out on weekends.
+    assert one.run_date == dt.date(2026, 6, 27) and not one.deliver
+    assert len(one.recipients) > 1 and all("@" in a and a == a.strip() for a in one.recipients)
