@@ -150,8 +150,9 @@ def quality_rules(documents: DataFrame, references: dict[str, np.ndarray] | None
     A text fails at once with fewer than 10 words, or with more than a fifth
     of its words in repeated five-word windows.  Others are kept unless they
     are far from every known language, or hold no common word of any; the
-    nearest counts, so a wrong or null ``lang`` does no harm.  Texts below LEAST_WORDS words, or of a language
-    without reference, have null distances and are kept.  A null text counts
+    nearest counts, so it does no harm if ``lang`` is null or another of these.  Texts below LEAST_WORDS
+    words have null distances and are kept, as are texts labelled with any other language, which
+    nothing here can judge.  A null text counts
     as empty; null and repeated doc_ids give a row each.
     """
     if references is None:

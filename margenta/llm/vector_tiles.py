@@ -18,8 +18,12 @@ from margenta.llm.components import components
 
 #: Vectors with at least this cosine are linked.
 THRESHOLD = 0.9
-#: Different vectors per tile side.
+#: Different vectors per tile side while the table makes up to BLOCKS blocks of them.
 TILE = 2048
+#: Every vector is sent to all blocks, so larger tables get larger blocks, not more of them ...
+BLOCKS = 8
+#: ... until a block holds so many components (16 MB in double precision).
+MOST_COMPONENTS = 1 << 21
 
 
 def quantised(unit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -30,13 +34,15 @@ def quantised(unit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return whole, scale, error + 1e-12
 
 
-def linked(a: np.ndarray, b: np.ndarray, threshold: float = THRESHOLD) -> np.ndarray:
+def linked(a: np.ndarray, b: np.ndarray, threshold: float = THRESHOLD, of_b: tuple | None = None) -> np.ndarray:
     """Matrix of which rows of ``a`` and ``b`` (unit vectors in double precision) reach the threshold.
 
+    ``of_b`` is the result of ``quantised(b)``, for callers that use it again.
+
     With p the product of the quantised vectors and e, f their error lengths,
     the cosine differs from p by at most e + f + e * f.
     """
-    (qa, sa, ea), (qb, sb, eb) = quantised(a), quantised(b)
+    (qa, sa, ea), (qb, sb, eb) = quantised(a), of_b or quantised(b)
     # Products of 8-bit integers add up exactly in single precision for up to 1,040 dimensions; longer sums need double.
     exact = np.float32 if a.shape[1] <= 1040 else np.float64
     about = (qa.astype(exact) @ qb.astype(exact).T).astype(np.float64)
@@ -68,9 +74,11 @@ def _tile_links(table: pa.Table) -> pa.Table:
     one_block = table["low"][0].as_py() == table["high"][0].as_py()
     columns = rows if one_block else np.flatnonzero(~first)
     links, root = np.zeros(len(keys), np.int64), np.arange(len(keys))
-    for at in range(0, len(rows), 512):
-        part = rows[at : at + 512]
-        found = linked(data[part], data[columns])
+    others = data[columns]
+    of_others, step = quantised(others), max(64, (1 << 22) // max(1, len(columns), 1 << 13))
+    for at in range(0, len(rows), step):
+        part = rows[at : at + step]
+        found = linked(data[part], others, of_b=of_others)
         if one_block:
             found[np.arange(len(part)), np.arange(at, at + len(part))] = False
         links[part] += found @ copies[columns]
@@ -108,7 +116,8 @@ def near_vectors(embeddings: DataFrame) -> DataFrame:
         .withColumn("key", F.monotonically_increasing_id()),
         "vector_classes",
     )
-    blocks = max(1, -(-different.count() // TILE))
+    count, components_each = different.agg(F.count("*"), F.max(F.size("vector"))).first()
+    blocks = max(1, min(-(-count // TILE), BLOCKS), -(-count * (components_each or 0) // MOST_COMPONENTS))
     block = F.pmod(F.xxhash64("key"), F.lit(blocks))
     tiles = (
         different.select("key", "copies", "vector", F.size("vector").alias("length"), block.alias("block"))

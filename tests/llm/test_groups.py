@@ -1,9 +1,11 @@
 """Operators that compare documents with each other, against brute force on small made-up rows."""
 
+import base64
 import hashlib
 import os
 import random
 import struct
+import zlib
 
 import numpy as np
 import pytest
@@ -138,7 +140,8 @@ def test_common_passage_is_merged_in_bounded_pieces(spark, monkeypatch):
     assert [tuple(r)[1:] for r in rows] == without_repeats(texts)
 
 
-def test_near_vectors_equal_brute_force(spark):
+@pytest.mark.parametrize("tile, most", [(2048, 1 << 21), (16, 1 << 21), (16, 64)])
+def test_near_vectors_equal_brute_force(spark, monkeypatch, tile, most):
     draw = np.random.default_rng(7)
     base = draw.normal(size=(12, 16))
     close = base[draw.integers(0, 12, 60)] + draw.normal(size=(60, 16)) * 0.12
@@ -151,6 +154,8 @@ def test_near_vectors_equal_brute_force(spark):
         return i != j and a is not None and b is not None and len(a) == len(b) and a @ b >= 0.9
 
     frame = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<float>")
+    monkeypatch.setattr(vector_tiles, "TILE", tile)
+    monkeypatch.setattr(vector_tiles, "MOST_COMPONENTS", most)
     rows = vector_tiles.near_vectors(frame).orderBy("vec_id").collect()
     count = len(vectors)
     assert [r.n_links for r in rows] == [sum(linked(i, j) for j in range(count)) for i in range(count)]
@@ -163,6 +168,8 @@ def test_shards_are_even_and_slots_gapless(spark):
     table = sharding.shard_documents(documents(spark, texts), 4).toPandas()
     sizes = table.groupby("shard")["size"].sum()
     assert len(table) == len(texts) and sizes.max() < 1.03 * sizes.min()
+    plain = [(i, len((t or "").encode()) + 1, zlib.crc32((t or "").encode())) for i, t in enumerate(texts)]
+    assert sorted(zip(table.doc_id, table["size"], table.text_crc32)) == plain
     for _, shard in table.groupby("shard"):
         assert sorted(shard.slot) == list(range(len(shard)))
     assert sharding.shard_documents(documents(spark, ["a"]).limit(0)).count() == 0
@@ -258,6 +265,24 @@ def test_archives_give_back_every_page(spark, tmp_path):
     assert [r.html for r in rows if r.record_type == "response"] == ["", html[2], html[3]]
 
 
+def test_archived_pages_equal_plain_rules(spark, tmp_path):
+    draw = random.Random(21)
+    html = [draw.choice([None, "", "<p>\u00fc</p>", "<b>x</b>" * draw.randint(1, 4), "long " * 60_000]) for _ in range(60)]
+    ids = draw.sample(range(1000), 60)
+    frame = spark.createDataFrame(list(zip(ids, html)), "page_id long, html string").selectExpr("page_id", "'http://x.example/' AS url", "html")
+    first = {}
+    for i, h in sorted(zip(ids, html)):
+        first.setdefault(h or "", i)
+    rows = {r.page_id: r for r in warc_archive.archive_pages(frame, f"file://{tmp_path}/archives").collect()}
+    assert len(rows) == 60
+    for i, h in zip(ids, html):
+        data, origin = (h or "").encode(), first[h or ""]
+        digest = base64.b32encode(hashlib.sha1(data).digest()).decode()
+        expected = ("response", None) if origin == i else ("revisit", origin)
+        assert (rows[i].payload_bytes, rows[i].payload_digest, rows[i].record_type, rows[i].refers_to) == (len(data), digest, *expected)
+    assert warc_archive.archive_pages(frame.limit(0), f"file://{tmp_path}/none").count() == 0
+
+
 def test_archive_reader_refuses_damaged_records(tmp_path):
     good = warc_archive.record(1, "http://x.example/", b"payload", None, "2026-01-01T00:00:00Z")
     assert warc_archive.parsed(good)[0]["WARC-Type"] == "response"

@@ -57,6 +57,31 @@ def test_structure_counts():
     assert language_rules.structure("é é ü") == (2, 4, 0, 0, 0)
 
 
+def test_structure_equals_plain_counts():
+    draw = random.Random(17)
+    parts = ["a", "b", "cd", "é#", "$x", "\u00a0", " ", " ", "\t", "\n", "\n", "\r", "a b a b a b", "one line\n"]
+
+    def plain(text):
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        windows = [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
+        repeated = {i + j for i, w in enumerate(windows) if windows.count(w) > 1 for j in range(5)}
+        return len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated)
+
+    for _ in range(300):
+        text = "".join(draw.choices(parts, k=draw.randint(0, 60)))
+        assert language_rules.structure(text) == plain(text)
+
+
+def test_encoded_documents_decode_back(spark):
+    frame = documents(spark, [None, "", " ", "a  b\n\n c", "Größe ▁ 🙂 \u0000", "word " * 100_000])
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    rows = piece_codec.encode_documents(frame, path).orderBy("doc_id").collect()
+    assert all(r.decodes_back and r.n_pieces == len(r.piece_ids) for r in rows)
+    assert [r.n_pieces for r in rows[:2]] == [0, 0] and rows[5].n_pieces >= 100_000
+    assert piece_codec.encode_documents(frame.limit(0), path).count() == 0
+
+
 def test_js_distance_bounds():
     assert language_rules.js_distance(np.array([1.0, 0]), np.array([0, 1.0])) == pytest.approx(1)
     assert language_rules.js_distance(np.array([0.3, 0.7]), np.array([0.3, 0.7])) == 0
