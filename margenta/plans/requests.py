@@ -9,6 +9,9 @@ thousand requests for the same month and filters cost one ranking.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType
@@ -27,6 +30,7 @@ from margenta.functions.measures import (
 from margenta.functions.months import month_cutoff_col, utc_date
 from margenta.operators.text_match import match_contains
 from margenta.plans.accounts import ACCOUNT_KEYS, PRODUCT_KEYS
+from margenta.plans.common import write_table
 from margenta.sources.periods import resolve_periods
 from margenta.sources.tables import read_control, read_lines, read_requests
 
@@ -327,8 +331,8 @@ def product_performance_requests(lines: DataFrame, requests: DataFrame, current_
     """Every product-performance request answered with its own search, month and limit.
 
     The search tests item code, name and family, which are the grouping keys,
-    so product rows are aggregated once per requested month and searches are
-    matched to them by an n-gram equi-join within the month.
+    so product rows are aggregated once per requested month and stored.  Each
+    distinct search is matched once with each distinct product, whatever the months, by an n-gram equi-join.
     """
     asked = requests.where(F.col("report") == "product_performance").select(
         "request_id",
@@ -349,10 +353,15 @@ def product_performance_requests(lines: DataFrame, requests: DataFrame, current_
         )
         .withColumnRenamed("period_month", "_month")
     )
+    groups = write_table(lines.sparkSession, groups, "asked_products")
     tuples = asked.select("_month", "_search").distinct()
-    searched = match_contains(
-        tuples.where(F.col("_search").isNotNull()), "_search", groups, ["item_sn2", "item_name", "master2"], on=["_month"]
-    )
+    searched_texts = {k: f"_{k}" for k in ("item_sn2", "item_name", "master2")}
+    products = groups.select(*searched_texts).distinct().withColumnsRenamed(searched_texts)
+    searches = tuples.select("_search").where(F.col("_search").isNotNull()).distinct()
+    pairs = match_contains(searches, "_search", products, list(searched_texts.values()))
+    matched = tuples.withColumnRenamed("_month", "_asked_month").join(pairs, "_search")
+    same = [F.col(k).eqNullSafe(F.col(c)) for k, c in searched_texts.items()]
+    searched = groups.join(matched, reduce(and_, same, F.col("_month") == F.col("_asked_month"))).select(*groups.columns, "_search")
     unsearched = tuples.where(F.col("_search").isNull()).join(groups, "_month")
     offered = searched.unionByName(unsearched)
     order = [F.col("revenue").desc_nulls_last()] + [F.col(k).asc_nulls_last() for k in PRODUCT_KEYS]
