@@ -26,18 +26,21 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder for written tables: the session's checkpoint folder.
 
     Jobs never invent a machine-local folder.  When no checkpoint folder is
-    configured the session's warehouse folder is used instead.
+    configured, a local session uses its warehouse folder instead; on a
+    cluster, where that may lie on one machine only, this is an error.
     """
-    for key in ("spark.checkpoint.dir",):
-        value = spark.conf.get(key, None)
-        if value:
-            return value.rstrip("/")
+    value = spark.conf.get("spark.checkpoint.dir", None)
+    if value:
+        return value.rstrip("/")
     try:
         value = spark.sparkContext.getCheckpointDir()
     except Exception:
         value = None
     if value:
         return value.rstrip("/")
+    master = spark.conf.get("spark.master", "local")
+    if master != "local" and not master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
