@@ -4,10 +4,12 @@ import datetime as dt
 import json
 from decimal import Decimal
 
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, LongType, StringType, StructField, StructType, TimestampType
 
+from lines import make_lines
 from margenta.plans.delivery import nightly_report_run
-from margenta.plans.requests import report_request_usage, request_arguments
+from margenta.plans.requests import account_history_requests, report_request_usage, request_arguments
 from margenta.plans.tools import tfa_analysis_job
 from margenta.sources import schema
 from margenta.sources.json_sink import json_records
@@ -91,3 +93,17 @@ def test_nightly_run_writes_every_report(spark, sf001):
     # A Saturday, and the settings say that nothing goes out on weekends.
     assert one.run_date == dt.date(2026, 6, 27) and not one.deliver
     assert len(one.recipients) > 1 and all("@" in a and a == a.strip() for a in one.recipients)
+
+
+def test_answers_of_one_popular_search_are_spread_over_tasks(spark):
+    lines = make_lines(spark, [dict(parentname=f"ACCOUNT {i}", sales_amt=i) for i in range(200)])
+    asked = _requests(spark, [dict(report="account_history", account_name="") for _ in range(30)])
+    for key, value in {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}.items():
+        spark.conf.set(key, value)
+    try:
+        tasks = account_history_requests(lines, asked).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sum(r["count"] for r in tasks) == 200 * 30
+    assert max(r["count"] for r in tasks) < 200 * 30 / 4
