@@ -67,8 +67,9 @@ def monthly_table(spark: SparkSession, root: str) -> DataFrame:
     return books.read(books.latest(), "monthly", month_totals(spark.createDataFrame([], schema.MARGIN_LINES)).schema)
 
 
-def _checked_current(lines: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    result = current_lines(lines, existing)
+def _checked_current(lines: DataFrame) -> DataFrame:
+    """The latest version of each delivered line, written once for all that a merge does with it."""
+    result = write_table(lines.sparkSession, current_lines(lines), "upsert_batch")
     clash = result.where(F.col("_versions") > 1).select("line_id").distinct().limit(5).collect()
     if clash:
         ids = ", ".join(str(r["line_id"]) for r in clash)
@@ -80,12 +81,10 @@ def merge_batch(spark: SparkSession, root: str, batch: DataFrame, label: str) ->
     """Merge delivered lines, all loaded later than those merged before."""
     books = Snapshots(spark, root)
     version = books.latest()
-    incoming = _checked_current(batch.select(*schema.LINE_COLUMNS))
+    new = _checked_current(batch.select(*schema.LINE_COLUMNS))
     stored = books.read(version, "current", schema.MARGIN_LINES)
-    old = stored.join(incoming.select("line_id"), "line_id", "left_semi")
-    moved = write_table(spark, incoming.withColumn("new", F.lit(True)).union(old.withColumn("new", F.lit(False))), "upsert_batch")
-    new = moved.where("new").drop("new")
-    touched = [r.period_month for r in moved.select("period_month").distinct().orderBy("period_month").collect()]
+    left_behind = stored.join(new.select("line_id"), "line_id", "left_semi").select("period_month")
+    touched = [r.period_month for r in new.select("period_month").union(left_behind).distinct().orderBy("period_month").collect()]
 
     folders = dict(version.folders)
     before = Version(0, {}, {f"current/{m}": folders.pop(f"current/{m}") for m in touched if f"current/{m}" in folders})
@@ -99,7 +98,7 @@ def merge_batch(spark: SparkSession, root: str, batch: DataFrame, label: str) ->
 
     untouched = monthly_table(spark, root).join(F.broadcast(months), "period_month", "left_anti")
     folders["monthly/all"] = books.write(untouched.unionByName(totals).coalesce(1), "monthly")
-    through = batch.agg(F.max(F.unix_micros("loaded_at"))).first()[0]
+    through = new.agg(F.max(F.unix_micros("loaded_at"))).first()[0]
     books.publish(Version(version.number + 1, {"batch": label, "through": str(through)}, folders))
 
 
