@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lines import make_lines
+from margenta.plans import quality
 from margenta.plans.customers import tier_migration
 from margenta.plans.quality import ConflictingVersions, current_lines, current_lines_job, keep_current_lines, load_margin_lines, quarantine_lines
 from margenta.plans.upsert import merged_batches, monthly_totals_upsert
@@ -164,3 +165,14 @@ def test_missing_tiers_are_no_tier_change(spark):
     rows = [dict(line_id=i, period_month=f"2026-0{i}", customer_tier=t) for i, t in enumerate(["A", None, "A", "B"], 1)]
     changes = tier_migration(make_lines(spark, rows)).collect()
     assert [(r.previous_month, r.period_month, r.previous_tier, r.tier) for r in changes] == [("2026-03", "2026-04", "A", "B")]
+
+
+def test_lines_delivered_once_stay_in_their_task(spark, monkeypatch):
+    once = [dict(line_id=i, sales_amt=i) for i in range(40)]
+    lines = make_lines(spark, once).coalesce(1)
+    assert current_lines(lines).select(F.spark_partition_id()).distinct().count() == 1
+    again = make_lines(spark, [*once, dict(line_id=3, sales_amt=9, loaded_at=dt.datetime(2026, 4, 1)), once[5], dict(line_id=7, sales_amt=1)])
+    few = current_lines(again).orderBy("line_id").collect()
+    monkeypatch.setattr(quality, "KNOWN_IDS", 0)
+    assert [(r.line_id, r._versions) for r in few if r.line_id in (3, 5, 7)] == [(3, 1), (5, 1), (7, 2)]
+    assert len(few) == 40 and {r.line_id: r.sales_amt for r in few} == {r.line_id: r.sales_amt for r in current_lines(again).collect()}
