@@ -43,17 +43,8 @@ def line_versions(lines: DataFrame) -> DataFrame:
     64-bit hash of all columns and of which ones are null.
     """
     row = F.xxhash64(*schema.LINE_COLUMNS, *[F.col(c).isNull() for c in schema.LINE_COLUMNS])
-    nothing = F.lit(0).cast(MONEY)
-    core = core_line()
     different = lines.select(
-        "line_id",
-        "loaded_at",
-        "period_month",
-        row.alias("row"),
-        F.coalesce(F.col("sales_amt").cast(MONEY), nothing).alias("revenue"),
-        F.coalesce(line_gp().cast(MONEY), nothing).alias("gp"),
-        F.coalesce(F.when(core, F.col("sales_amt").cast(MONEY)), nothing).alias("core_revenue"),
-        F.coalesce(F.when(core, line_gp().cast(MONEY)), nothing).alias("core_gp"),
+        "line_id", "loaded_at", "period_month", row.alias("row"), "sales_amt", "cogs_amt", F.coalesce(core_line(), F.lit(False)).alias("core")
     ).distinct()
     same_time = Window.partitionBy("line_id").orderBy("loaded_at").rangeBetween(Window.currentRow, Window.currentRow)
     return different.withColumn("rivals", F.count("*").over(same_time))
@@ -74,11 +65,15 @@ def period_changes(versions: DataFrame, first: int, last: int, grace_days: int)
         F.struct(close(F.col("loaded_at")).alias("close"), F.lit(1).alias("sign")),
         F.struct(F.when(F.col("following").isNotNull(), close(F.col("following"))).alias("close"), F.lit(-1).alias("sign")),
     )
+    nothing = F.lit(0).cast(MONEY)
+    revenue, gp = (F.coalesce(c.cast(MONEY), nothing) for c in (F.col("sales_amt"), line_gp()))
+    measures = {"lines": F.lit(1), "revenue": revenue, "gp": gp}
+    measures |= {f"core_{c}": F.when(F.col("core"), measures[c]).otherwise(nothing) for c in ("revenue", "gp")}
     moved = (
         versions.where("rivals = 1")
         .withColumn("following", following)
         .where(well_formed())
-        .withColumn("lines", F.lit(1))
+        .withColumns(measures)
         .select("period_month", *MEASURES, F.inline(moves))
         .where(F.col("close") <= last)
     )
@@ -122,7 +117,8 @@ def month_close_ledger(spark: SparkSession, lines: DataFrame, root: str, grace_d
     before = ledger.groupBy("period_month").agg(latest).select("period_month", "latest.*")
     versions = write_table(spark, line_versions(lines), "line_versions")
     rows = ledger_rows(period_changes(versions, first, newest - 1, grace_days), before, first)
-    disputed = versions.where("rivals > 1").select("line_id", "loaded_at").distinct()
+    # Written first: being few, they then go to the lines instead of all lines to them.
+    disputed = write_table(spark, versions.where("rivals > 1").select("line_id", "loaded_at").distinct(), "disputed_lines")
     conflicts = lines.select(*schema.LINE_COLUMNS).join(disputed, ["line_id", "loaded_at"], "left_semi")
     folders = version.folders | {
         f"ledger/{newest - 1}": books.write(rows.coalesce(1), "ledger"),

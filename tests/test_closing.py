@@ -56,3 +56,8 @@ def test_late_restated_and_conflicting_lines(spark, tmp_path):
     assert sorted(int(r.sales_amt) for r in closing.conflicting_rows(spark, root).collect()) == [11, 12]
     assert closing.month_close_ledger(spark, make_lines(spark, later), root).count() == 3
     assert closing.month_close_ledger(spark, make_lines(spark, []), f"{tmp_path}/none").collect() == []
+
+
+def test_versions_of_lines_stay_narrow(spark):
+    versions = closing.line_versions(make_lines(spark, [{"sales_amt": 1}]))
+    assert {f.dataType.precision for f in versions.schema if f.dataType.typeName() == "decimal"} == {18}
